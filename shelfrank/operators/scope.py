@@ -42,27 +42,37 @@ def org_descendants(org_unit: DataFrame, roots: DataFrame | None = None,
     """
     shared_dir(org_unit.sparkSession)
     units = org_unit.select(F.col("id").cast("int").alias("id"),
-                            F.col("parent_ou").cast("int").alias("parent_ou"))
+                            F.col("parent_ou").cast("int").alias("parent_ou")).cache()
+    # Each pair is found once, so the closure holds at most units x (depth + 1)
+    # rows; within that bound it is broadcast and no level needs a shuffle.
+    bound = units.count() * (max_depth + 1)
     start = units if roots is None else units.join(roots.select("id").distinct(), "id", "left_semi")
     found = start.select(F.col("id").alias("root"), F.col("id").alias("org_id"),
-                         F.lit(0).alias("depth")).distinct().checkpoint()
-    edges = units.where(F.col("parent_ou").isNotNull()).select(
-        F.col("parent_ou").alias("org_id"), F.col("id").alias("child"))
-    edges = F.broadcast(edges.checkpoint())
-    frontier = found
+                         F.lit(0).alias("depth")).cache()
+    edges = maybe_broadcast(units.where(F.col("parent_ou").isNotNull()).select(
+        F.col("parent_ou").alias("org_id"), F.col("id").alias("child")), bound)
+    frontier, levels = found, [units, found]
     for depth in range(1, max_depth + 1):
+        # Pairs first reached at this depth.  A unit has one parent, so a root
+        # reaches each child along one path and the step holds no repeats.
         step = (frontier.join(edges, "org_id")
                 .select("root", F.col("child").alias("org_id"), F.lit(depth).alias("depth"))
-                .distinct()
-                .join(found.select("root", "org_id"), ["root", "org_id"], "left_anti"))
-        step = step.checkpoint()
+                .join(maybe_broadcast(found.select("root", "org_id"), bound),
+                      ["root", "org_id"], "left_anti")
+                .cache())
         if step.isEmpty():
             break
-        found = found.unionByName(step).checkpoint()
+        levels.append(step)
+        found = found.unionByName(step).cache()
+        levels.append(found)
         frontier = step
     else:
         raise ValueError(f"organisation tree deeper than {max_depth} levels")
-    return found
+    # Materialise the result in the shared checkpoint folder to cut the lineage.
+    result = found.checkpoint()
+    for level in levels:
+        level.unpersist()
+    return result
 
 
 def managed_buckets(bucket: DataFrame, usr: DataFrame, org_unit: DataFrame,
@@ -92,11 +102,11 @@ def bucket_scope_units(managed: DataFrame, closure: DataFrame) -> DataFrame:
     """For scoped managed buckets with a root: ``(bucket, root, org_id)``."""
     scoped = managed.where((F.col("level") != "all") & F.col("root").isNotNull())
     return scoped.select("bucket", "root").join(
-        F.broadcast(closure.select("root", "org_id")), "root")
+        F.broadcast(closure.select("root", "org_id")), "root").select("bucket", "root", "org_id")
 
 
 def scope_closure(org_unit: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
     """Closure ``(root, org_id)`` for the distinct roots in ``roots.root``, and its size."""
     wanted = roots.where(F.col("root").isNotNull()).select(F.col("root").alias("id")).distinct()
-    closure = org_descendants(org_unit, wanted).select("root", "org_id").checkpoint()
+    closure = org_descendants(org_unit, wanted).select("root", "org_id")
     return closure, closure.count()

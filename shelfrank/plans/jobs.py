@@ -9,7 +9,13 @@ windows of the most-borrowed lists.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import checks as C
+from ..operators import lists as L
+from ..operators import lookups as K
+from ..operators import notices as N
+from ..operators import scope as scope_ops
 from ..sources.catalog import load_catalog
 from . import specs as S
 from .lists import list_for_buckets
@@ -127,3 +133,97 @@ def top_90d_nonvideo_system_as_shipped(spark: SparkSession, source: str,
                                        as_of: str = EXTRACT_AS_OF) -> DataFrame:
     """The non-video 90-day list with the exclusion token as it was first spelled."""
     return _list(spark, source, S.TOP_90D_NONVIDEO_SYSTEM_AS_SHIPPED, as_of)
+
+
+# ------------------------------------------------------------------- lookups
+
+def record_marc_flags(spark: SparkSession, source: str) -> DataFrame:
+    """Per catalogue record: not a serial, and published in 2015 or 2016."""
+    return L.record_marc_flags(load_catalog(spark, source).record_entry)
+
+
+def location_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Each shelving location with the flag and name tests of the lists."""
+    return K.location_classes(load_catalog(spark, source))
+
+
+def available_copies(spark: SparkSession, source: str) -> DataFrame:
+    """Copies that can appear on any list."""
+    return K.available_copies(load_catalog(spark, source))
+
+
+def copy_modifier_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Each copy's circulation-modifier tests."""
+    return K.copy_modifier_classes(load_catalog(spark, source))
+
+
+def copy_titles(spark: SparkSession, source: str) -> DataFrame:
+    """Every copy with its title and creation day."""
+    return K.copy_titles(load_catalog(spark, source))
+
+
+def loan_titles(spark: SparkSession, source: str) -> DataFrame:
+    """Every loan (once per id) with its copy's title."""
+    return K.loan_titles(load_catalog(spark, source))
+
+
+def loans_per_title(spark: SparkSession, source: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
+    """Loans per title in the trailing 14 and 90 days."""
+    return K.loans_per_title(load_catalog(spark, source), as_of)
+
+
+def title_added_date(spark: SparkSession, source: str) -> DataFrame:
+    """Each title dated by the newest copy on its highest-id call number."""
+    return K.title_added_date(load_catalog(spark, source))
+
+
+def title_added_date_in_scope(spark: SparkSession, source: str) -> DataFrame:
+    """Each title dated per scope root by in-scope copies of its newest call number."""
+    cat = load_catalog(spark, source)
+    return K.title_added_date_in_scope(cat, K.all_units_scope(cat))
+
+
+def titles_owned_in_scope(spark: SparkSession, source: str) -> DataFrame:
+    """For every unit as scope root, the titles with a call number owned in scope."""
+    cat = load_catalog(spark, source)
+    return K.titles_owned_in_scope(cat, K.all_units_scope(cat))
+
+
+# --------------------------------------------------------------------- scope
+
+def org_descendants(spark: SparkSession, source: str) -> DataFrame:
+    """Every unit paired with itself and each unit below it, with the depth."""
+    return scope_ops.org_descendants(load_catalog(spark, source).org_unit)
+
+
+def managed_buckets(spark: SparkSession, source: str) -> DataFrame:
+    """Buckets the refresh manages, with list type, scope level and scope root."""
+    cat = load_catalog(spark, source)
+    return scope_ops.managed_buckets(cat.bucket, cat.usr, cat.org_unit)
+
+
+def bucket_scope_units(spark: SparkSession, source: str) -> DataFrame:
+    """For each scoped managed bucket, the units inside its scope."""
+    cat = load_catalog(spark, source)
+    managed = scope_ops.managed_buckets(cat.bucket, cat.usr, cat.org_unit)
+    closure, _ = scope_ops.scope_closure(cat.org_unit, managed.where(F.col("level") != "all"))
+    return scope_ops.bucket_scope_units(managed, closure)
+
+
+# ---------------------------------------------------------- notices, checks
+
+def notice_outputs(spark: SparkSession, source: str) -> DataFrame:
+    """Rendered outputs of each event definition and run day, each once."""
+    cat = load_catalog(spark, source)
+    return N.notice_outputs(cat.trigger_event, cat.event_output)
+
+
+def notice_digest(spark: SparkSession, source: str) -> DataFrame:
+    """One XML notice file body per event definition and run day."""
+    cat = load_catalog(spark, source)
+    return N.notice_digest(cat.trigger_event, cat.event_output)
+
+
+def extract_checks(spark: SparkSession, source: str) -> DataFrame:
+    """Counts of rows breaking key and reference expectations, per table."""
+    return C.extract_checks(load_catalog(spark, source))
