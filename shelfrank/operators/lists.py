@@ -201,6 +201,9 @@ def _pool_titles(cat: Catalog, spec: ListSpec, scope: Scope | None,
         bound = spec.pool_size * (scope.roots if scope is not None else 1)
     pool = (pool.join(_call_numbers(cat), "call_number", "left")
             .withColumn("record", real_record()))
+    if bound is not None:
+        # The pool is small and read three times below: store it once.
+        pool = pool.checkpoint()
     ok = F.col("record").isNotNull()
     if spec.non_serial or spec.in_years:
         ids = pool.select("record").where(F.col("record").isNotNull()).distinct()

@@ -8,6 +8,8 @@ windows of the most-borrowed lists.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from ..operators import lists as L
 from ..operators import lookups as K
 from ..operators import notices as N
 from ..operators import scope as scope_ops
+from ..session import shared_dir
 from ..sources.catalog import load_catalog
+from . import refresh as R
 from . import specs as S
 from .lists import list_for_buckets
 
@@ -227,3 +231,55 @@ def notice_digest(spark: SparkSession, source: str) -> DataFrame:
 def extract_checks(spark: SparkSession, source: str) -> DataFrame:
     """Counts of rows breaking key and reference expectations, per table."""
     return C.extract_checks(load_catalog(spark, source))
+
+
+# ------------------------------------------------------------------- refresh
+
+def _new_target(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def refresh_lists(spark: SparkSession, source: str, target: str | None = None,
+                  as_of: str = EXTRACT_AS_OF) -> DataFrame:
+    """Nightly refresh of the 16 consortium and system list types.
+
+    Writes a new ``bucket_item`` version (and the refresh report) under
+    ``target`` (by default a new folder in the shared checkpoint folder) and
+    returns the members in force afterwards as ``(bucket, target_biblio_record_entry)``.
+    """
+    cat = load_catalog(spark, source)
+    items, _ = R.refresh(cat, target or _new_target(spark, "refresh"), as_of, S.NIGHTLY)
+    return items.select("bucket", "target_biblio_record_entry")
+
+
+def refresh_branch_lists(spark: SparkSession, source: str, target: str | None = None,
+                         as_of: str = EXTRACT_AS_OF) -> DataFrame:
+    """Branch refresh: the branch new-items lists only."""
+    cat = load_catalog(spark, source)
+    items, _ = R.refresh(cat, target or _new_target(spark, "branch-refresh"), as_of, S.BRANCH)
+    return items.select("bucket", "target_biblio_record_entry")
+
+
+def refresh_report(spark: SparkSession, source: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
+    """Status each managed bucket would get from a refresh of all 17 list types."""
+    cat = load_catalog(spark, source)
+    managed = scope_ops.managed_buckets(cat.bucket, cat.usr, cat.org_unit, S.MANAGED)
+    return R.refresh_report(managed, R.fresh_lists(cat, S.MANAGED, as_of, managed))
+
+
+def list_changes(spark: SparkSession, source: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
+    """Titles each refreshed bucket would gain and lose against its stored members."""
+    cat = load_catalog(spark, source)
+    return R.list_changes(cat.bucket_item, R.fresh_lists(cat, S.MANAGED, as_of))
+
+
+def title_list_counts(spark: SparkSession, source: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
+    """Per title, the number of fresh managed lists and types featuring it."""
+    cat = load_catalog(spark, source)
+    return R.title_list_counts(R.fresh_lists(cat, S.MANAGED, as_of))
+
+
+def lists_for_every_scope(spark: SparkSession, source: str,
+                          as_of: str = EXTRACT_AS_OF) -> DataFrame:
+    """Every scoped list type precomputed for every organisation unit as root."""
+    return R.lists_for_every_scope(load_catalog(spark, source), as_of)
