@@ -94,14 +94,15 @@ def real_record(c: str = "record") -> Column:
 
 # ---------------------------------------------------------------- most borrowed
 
-def most_borrowed(cat: Catalog, spec: ListSpec, as_of: str, scope: Scope | None = None) -> DataFrame:
-    """Titles by number of loans started after ``as_of`` minus ``spec.days`` days.
-
-    Loans count once per id.  The copy must be real with three flags true and
-    sit in a location with three flags true that passes the list's name test;
-    scoped lists also need the loan's ``circ_lib`` and the location's owner in
-    scope.  Loans whose copy has no title above 0 form one NULL group that
-    competes for a slot and is then dropped.
+def borrowed_loans(cat: Catalog, spec: ListSpec, as_of: str,
+                   scope: Scope | None = None) -> DataFrame:
+    """Loans a most-borrowed list counts, once per id and root: ``(id, root, record, ...)``.
+
+    The loan started after ``as_of`` minus ``spec.days`` days (no upper
+    bound).  The copy must be real with three flags true and sit in a location
+    with three flags true that passes the list's name test; scoped lists also
+    need the loan's ``circ_lib`` and the location's owner in scope.  ``record``
+    is NULL when the copy's call number has no record above 0.
     """
     loans = (cat.circulation
              .where(F.col("xact_start") > P.window_start(as_of, spec.days))
@@ -119,9 +120,18 @@ def most_borrowed(cat: Catalog, spec: ListSpec, as_of: str, scope: Scope | None
     # also serves the per-id de-duplication (repeated rows share target_copy).
     facts = loans.join(copies, "target_copy").dropDuplicates(["target_copy", "id"])
     if scope is None:
-        facts = facts.withColumn("root", null_root())
-    else:
-        facts = scope.keep_in_scope(scope.tag(facts, "circ_lib"), "owning_lib")
+        return facts.withColumn("root", null_root())
+    return scope.keep_in_scope(scope.tag(facts, "circ_lib"), "owning_lib")
+
+
+def most_borrowed(cat: Catalog, spec: ListSpec, as_of: str, scope: Scope | None = None) -> DataFrame:
+    """Titles by number of loans started after ``as_of`` minus ``spec.days`` days.
+
+    See :func:`borrowed_loans` for the loans counted.  Loans whose copy has
+    no title above 0 form one NULL group that competes for a slot and is
+    then dropped.
+    """
+    facts = borrowed_loans(cat, spec, as_of, scope)
     counts = facts.groupBy("root", "record").agg(F.count(F.lit(1)).alias("checkouts"))
     order = [F.desc("checkouts"), F.desc_nulls_last("record")]
     return _finish(_top(counts, order, spec.limit), order, "checkouts")

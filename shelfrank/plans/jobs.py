@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import approx as A
 from ..operators import checks as C
 from ..operators import lists as L
 from ..operators import lookups as K
@@ -283,3 +284,22 @@ def lists_for_every_scope(spark: SparkSession, source: str,
                           as_of: str = EXTRACT_AS_OF) -> DataFrame:
     """Every scoped list type precomputed for every organisation unit as root."""
     return R.lists_for_every_scope(load_catalog(spark, source), as_of)
+
+
+# --------------------------------------------------------------- approximate
+
+def top_14d_all_approx(spark: SparkSession, source: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
+    """The consortium 14-day most-borrowed list from counts within N/1000 of exact."""
+    cat = load_catalog(spark, source)
+    managed = scope_ops.managed_buckets(cat.bucket, cat.usr, cat.org_unit, [S.TOP_14D_ALL])
+    buckets = managed.where(F.col("description") == S.TOP_14D_ALL.description)
+    ranked = F.broadcast(A.approx_most_borrowed(cat, S.TOP_14D_ALL, as_of)
+                         .withColumnRenamed("root", "list_root"))
+    return (buckets.join(ranked, buckets["root"].eqNullSafe(ranked["list_root"]))
+            .select("bucket", "record", "position", "checkouts"))
+
+
+def loans_per_title_approx(spark: SparkSession, source: str,
+                           as_of: str = EXTRACT_AS_OF) -> DataFrame:
+    """Estimated 90-day loans per title, within N/10000 of exact."""
+    return A.approx_loans_per_title(load_catalog(spark, source), as_of)
