@@ -10,6 +10,7 @@ row count has been checked.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,41 +38,33 @@ def org_descendants(org_unit: DataFrame, roots: DataFrame | None = None,
     """Every unit paired with itself and each unit below it: ``(root, org_id, depth)``.
 
     ``roots`` (a frame with an ``id`` column) limits the roots expanded.
-    Each pair appears once, at its smallest depth, even when links form a
-    cycle.  A unit whose parent does not exist still heads its own subtree.
+    Each pair appears once, at its smallest depth.  A unit whose parent does
+    not exist still heads its own subtree.  The walk stops when a level is
+    empty; a cyclic ``parent_ou`` chain is cut after ``max_depth`` levels and
+    its pairs keep their first depth.
     """
     shared_dir(org_unit.sparkSession)
     units = org_unit.select(F.col("id").cast("int").alias("id"),
-                            F.col("parent_ou").cast("int").alias("parent_ou")).cache()
-    # Each pair is found once, so the closure holds at most units x (depth + 1)
-    # rows; within that bound it is broadcast and no level needs a shuffle.
-    bound = units.count() * (max_depth + 1)
+                            F.col("parent_ou").cast("int").alias("parent_ou"))
     start = units if roots is None else units.join(roots.select("id").distinct(), "id", "left_semi")
-    found = start.select(F.col("id").alias("root"), F.col("id").alias("org_id"),
+    level = start.select(F.col("id").alias("root"), F.col("id").alias("org_id"),
                          F.lit(0).alias("depth")).cache()
-    edges = maybe_broadcast(units.where(F.col("parent_ou").isNotNull()).select(
-        F.col("parent_ou").alias("org_id"), F.col("id").alias("child")), bound)
-    frontier, levels = found, [units, found]
+    # Child links of the tree: a dimension table, broadcast by the planner when small.
+    edges = units.where(F.col("parent_ou").isNotNull()).select(
+        F.col("parent_ou").alias("org_id"), F.col("id").alias("child"))
+    levels = [level]
     for depth in range(1, max_depth + 1):
-        # Pairs first reached at this depth.  A unit has one parent, so a root
-        # reaches each child along one path and the step holds no repeats.
-        step = (frontier.join(edges, "org_id")
-                .select("root", F.col("child").alias("org_id"), F.lit(depth).alias("depth"))
-                .join(maybe_broadcast(found.select("root", "org_id"), bound),
-                      ["root", "org_id"], "left_anti")
-                .cache())
-        if step.isEmpty():
+        level = (level.join(edges, "org_id")
+                 .select("root", F.col("child").alias("org_id"), F.lit(depth).alias("depth"))
+                 .cache())
+        if level.isEmpty():
             break
-        levels.append(step)
-        found = found.unionByName(step).cache()
-        levels.append(found)
-        frontier = step
-    else:
-        raise ValueError(f"organisation tree deeper than {max_depth} levels")
+        levels.append(level)
+    walked = reduce(DataFrame.unionByName, levels)
     # Materialise the result in the shared checkpoint folder to cut the lineage.
-    result = found.checkpoint()
-    for level in levels:
-        level.unpersist()
+    result = walked.groupBy("root", "org_id").agg(F.min("depth").alias("depth")).checkpoint()
+    for part in levels:
+        part.unpersist()
     return result
 
 
