@@ -176,6 +176,9 @@ def refresh(cat: Catalog, target: str, as_of: str,
     # Every list is computed and stored before the first member is written.
     fresh = fresh_lists(cat, specs, as_of, managed)
     current = current_items(spark, target, cat.bucket_item)
+    # Versions written by runs that stopped before their log entry are never
+    # read; this run redoes their work and records that it replaced them.
+    abandoned = ",".join(unfinished_versions(spark, target))
     version = f"{as_of.replace(' ', 'T').replace(':', '')}-{uuid.uuid4().hex[:12]}"
     items = replace_lists(current, fresh.select("bucket", "record", "position"), as_of)
     (items.withColumn("version", F.lit(version))
@@ -183,7 +186,8 @@ def refresh(cat: Catalog, target: str, as_of: str,
     report = refresh_report(managed, fresh)
     (report.withColumn("version", F.lit(version))
      .write.mode("append").partitionBy("version").parquet(_report_path(target)))
-    log = spark.createDataFrame([(version, as_of)], "version string, as_of string").withColumn(
+    log = spark.createDataFrame([(version, as_of, abandoned)],
+                                "version string, as_of string, replaces string").withColumn(
         "committed_at", F.current_timestamp())
     log.coalesce(1).write.mode("append").parquet(_log_path(target))
     stored = spark.read.parquet(_items_path(target)).where(F.col("version") == version)
