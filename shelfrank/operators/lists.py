@@ -60,22 +60,40 @@ class Scope:
                 .withColumn(name, P.is_true(name)))
 
 
-def _top(df: DataFrame, order: list[Column], limit: int, fn=F.row_number) -> DataFrame:
-    """Rows ranked within ``limit`` per root (``rank`` column added)."""
-    w = Window.partitionBy("root").orderBy(*order)
+def _top(df: DataFrame, order: list[Column], limit: int, fn=F.row_number,
+         by: tuple[str, ...] = ("root",)) -> DataFrame:
+    """Rows ranked within ``limit`` per ``by`` group (``rank`` column added)."""
+    w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn("rank", fn().over(w)).where(F.col("rank") <= F.lit(int(limit)))
 
 
-def _finish(ranked: DataFrame, order: list[Column], value: str | None) -> DataFrame:
+def _finish(ranked: DataFrame, order: list[Column], value: str | None,
+            by: tuple[str, ...] = ("root",)) -> DataFrame:
     """Drop the no-title row and number the rest from 1 in ``order``."""
     kept = ranked.where(F.col("record").isNotNull())
-    w = Window.partitionBy("root").orderBy(*order)
-    cols = ["root", "record", F.row_number().over(w).cast("int").alias("position")]
+    w = Window.partitionBy(*by).orderBy(*order)
+    cols = [*by, "record", F.row_number().over(w).cast("int").alias("position")]
     if value:
         cols.append(value)
     return kept.select(*cols)
 
 
+def _kinds(tests: list[tuple[str, Column]]) -> Column:
+    """The keys whose test holds, as an array (empty when none holds)."""
+    tagged = F.array(*[F.when(test, F.lit(key)) for key, test in tests])
+    return F.filter(tagged, lambda k: k.isNotNull())
+
+
+def _lookup(values: dict[str, object], key: str = "kind") -> Column:
+    """A per-kind constant, looked up from a literal map."""
+    pairs = [x for k, v in values.items() for x in (F.lit(k), F.lit(v))]
+    return F.element_at(F.create_map(*pairs), F.col(key))
+
+
+def _copy_test(spec: ListSpec) -> Column:
+    return spec.copy_test() if spec.copy_test is not None else F.lit(True)
+
+
 def _locations(cat: Catalog, spec: ListSpec) -> DataFrame:
     loc = cat.copy_location
     test = P.full_flags() if spec.location == "full" else P.is_true("opac_visible")
@@ -94,47 +112,76 @@ def real_record(c: str = "record") -> Column:
 
 # ---------------------------------------------------------------- most borrowed
 
-def borrowed_loans(cat: Catalog, spec: ListSpec, as_of: str,
-                   scope: Scope | None = None) -> DataFrame:
-    """Loans a most-borrowed list counts, once per id and root: ``(id, root, record, ...)``.
-
-    The loan started after ``as_of`` minus ``spec.days`` days (no upper
-    bound).  The copy must be real with three flags true and sit in a location
-    with three flags true that passes the list's name test; scoped lists also
-    need the loan's ``circ_lib`` and the location's owner in scope.  ``record``
-    is NULL when the copy's call number has no record above 0.
+def borrowed_loans_many(cat: Catalog, specs: list[ListSpec], as_of: str,
+                        scope: Scope | None = None) -> DataFrame:
+    """Loans the most-borrowed lists of ``specs`` count: ``(kind, root, id, record)``.
+
+    For each list (``kind`` is its key): the loan started after ``as_of``
+    minus its ``days`` (no upper bound), counted once per id; the copy is real
+    with three flags true and passes the list's copy test; its location has
+    three flags true and passes the list's name test; scoped lists also need
+    the loan's ``circ_lib`` and the location's owner in scope.  ``record`` is
+    NULL when the copy's call number has no record above 0.
+
+    All lists share one pass: loans are read once for the longest window,
+    joined to copies in one shuffle (whose partitioning also serves the per-id
+    de-duplication, as repeated rows share ``target_copy``), and a row is
+    expanded into the lists it qualifies for only after that.
     """
+    longest = max(s.days for s in specs)
     loans = (cat.circulation
-             .where(F.col("xact_start") > P.window_start(as_of, spec.days))
+             .where(F.col("xact_start") > P.window_start(as_of, longest))
              .where(F.col("target_copy") != P.PLACEHOLDER_COPY)
-             .select("id", "target_copy", "circ_lib"))
-    copy_test = P.available_copy()
-    if spec.copy_test is not None:
-        copy_test = copy_test & spec.copy_test()
-    copies = (cat.copies.where(copy_test)
-              .select(F.col("id").alias("target_copy"), "call_number", "location")
-              .join(_locations(cat, spec), "location")
+             .select("id", "target_copy", "circ_lib", "xact_start"))
+    locs = cat.copy_location.where(P.full_flags()).select(
+        F.col("id").alias("location"), "owning_lib", "name")
+    kinds = _kinds([(s.key, _copy_test(s) & (s.location_name(F.col("name"))
+                                             if s.location_name else F.lit(True)))
+                    for s in specs])
+    copies = (cat.copies.where(P.available_copy())
+              .select(F.col("id").alias("target_copy"), "call_number", "location", "circ_modifier")
+              .join(locs, "location")
               .join(_call_numbers(cat), "call_number", "left")
-              .select("target_copy", real_record().alias("record"), "owning_lib"))
-    # One shuffle of the loans: the join on target_copy, whose partitioning
-    # also serves the per-id de-duplication (repeated rows share target_copy).
+              .select("target_copy", real_record().alias("record"), "owning_lib",
+                      kinds.alias("kinds"))
+              .where(F.size("kinds") > 0))
     facts = loans.join(copies, "target_copy").dropDuplicates(["target_copy", "id"])
     if scope is None:
-        return facts.withColumn("root", null_root())
-    return scope.keep_in_scope(scope.tag(facts, "circ_lib"), "owning_lib")
+        facts = facts.withColumn("root", null_root())
+    else:
+        facts = scope.keep_in_scope(scope.tag(facts, "circ_lib"), "owning_lib")
+    cutoffs = _lookup({s.key: str(s.days) for s in specs})
+    facts = facts.select("root", "id", "record", "xact_start", F.explode("kinds").alias("kind"))
+    start = P.ntz(as_of) - F.make_dt_interval(days=cutoffs.cast("int"))
+    return facts.where(F.col("xact_start") > start).select("kind", "root", "id", "record")
 
 
-def most_borrowed(cat: Catalog, spec: ListSpec, as_of: str, scope: Scope | None = None) -> DataFrame:
-    """Titles by number of loans started after ``as_of`` minus ``spec.days`` days.
+def borrowed_loans(cat: Catalog, spec: ListSpec, as_of: str,
+                   scope: Scope | None = None) -> DataFrame:
+    """The loans one most-borrowed list counts: ``(root, id, record)``."""
+    return borrowed_loans_many(cat, [spec], as_of, scope).drop("kind")
+
 
-    See :func:`borrowed_loans` for the loans counted.  Loans whose copy has
-    no title above 0 form one NULL group that competes for a slot and is
+def most_borrowed_many(cat: Catalog, specs: list[ListSpec], as_of: str,
+                       scope: Scope | None = None) -> DataFrame:
+    """Titles by loans in the trailing window, for several lists at once.
+
+    Returns ``(kind, root, record, position, checkouts)``.  Loans whose copy
+    has no title above 0 form one NULL group that competes for a slot and is
     then dropped.
     """
-    facts = borrowed_loans(cat, spec, as_of, scope)
-    counts = facts.groupBy("root", "record").agg(F.count(F.lit(1)).alias("checkouts"))
+    facts = borrowed_loans_many(cat, specs, as_of, scope)
+    counts = facts.groupBy("kind", "root", "record").agg(F.count(F.lit(1)).alias("checkouts"))
     order = [F.desc("checkouts"), F.desc_nulls_last("record")]
-    return _finish(_top(counts, order, spec.limit), order, "checkouts")
+    limit = max(s.limit for s in specs)
+    ranked = _top(counts, order, limit, by=("kind", "root"))
+    ranked = ranked.where(F.col("rank") <= _lookup({s.key: s.limit for s in specs}))
+    return _finish(ranked, order, "checkouts", by=("kind", "root"))
+
+
+def most_borrowed(cat: Catalog, spec: ListSpec, as_of: str, scope: Scope | None = None) -> DataFrame:
+    """Titles by number of loans started after ``as_of`` minus ``spec.days`` days."""
+    return most_borrowed_many(cat, [spec], as_of, scope).drop("kind")
 
 
 # ------------------------------------------------------------ recently returned
@@ -183,58 +230,86 @@ def recently_returned(cat: Catalog, spec: ListSpec, scope: Scope | None = None)
 
 # ----------------------------------------------------------------- new arrivals
 
-def _eligible_copies(cat: Catalog, spec: ListSpec, scope: Scope | None) -> DataFrame:
-    test = P.available_copy()
-    if spec.copy_test is not None:
-        test = test & spec.copy_test()
-    copies = cat.copies.where(test).select("id", "call_number", "circ_lib", "location",
-                                           F.to_date("create_date").alias("day"))
-    if spec.location is not None:
-        copies = copies.join(_locations(cat, spec), "location")
-    if scope is None:
-        return copies.withColumn("root", null_root())
-    copies = scope.tag(copies, "circ_lib")
-    if spec.location is not None and spec.location_owned:
-        copies = scope.keep_in_scope(copies, "owning_lib")
-    return copies
+def _location_test(spec: ListSpec) -> Column:
+    if spec.location is None:
+        return F.lit(True)
+    flags = (P.full_flags() if spec.location == "full" else P.is_true("opac_visible"))
+    test = F.col("location_found") & flags
+    if spec.location_name is not None:
+        test = test & spec.location_name(F.col("name"))
+    return test
 
 
-def _pool_titles(cat: Catalog, spec: ListSpec, scope: Scope | None,
+def _pool_titles(cat: Catalog, specs: list[ListSpec], scope: Scope | None,
                  marc_flags: DataFrame | None) -> tuple[DataFrame, int | None]:
-    """The copy pool with each copy's title (NULL when it fails), and a size bound."""
-    copies = _eligible_copies(cat, spec, scope)
-    if spec.pool_size is None:
+    """The copy pools of ``specs`` with each copy's title (NULL when it fails).
+
+    Returns ``(kind, root, id, call_number, day, record, title)`` rows and a
+    bound on their number (``None`` when a list has no pool cut).  Eligible
+    copies are read once for all lists; each copy is expanded into the lists
+    it qualifies for, and each ``(kind, root)`` keeps its ``pool_size``
+    copies with the latest creation day (NULL days first, then higher id).
+    """
+    locs = cat.copy_location.select(F.col("id").alias("location"), "owning_lib", "name",
+                                    "opac_visible", "holdable", "circulate",
+                                    F.lit(True).alias("location_found"))
+    copies = (cat.copies.where(P.available_copy())
+              .select("id", "call_number", "circ_lib", "location", "circ_modifier",
+                      F.to_date("create_date").alias("day"))
+              .join(locs, "location", "left")
+              .withColumn("location_found", P.is_true("location_found")))
+    kinds = _kinds([(s.key, _copy_test(s) & _location_test(s)) for s in specs])
+    copies = (copies.select("id", "call_number", "circ_lib", "owning_lib", "day",
+                            kinds.alias("kinds"))
+              .where(F.size("kinds") > 0))
+    if scope is None:
+        copies = copies.withColumn("root", null_root())
+    else:
+        copies = scope.flag_in_scope(scope.tag(copies, "circ_lib"), "owning_lib", "shelf_in_scope")
+        owned = [s.key for s in specs if s.location is not None and s.location_owned]
+        if owned:
+            copies = copies.withColumn("kinds", F.filter(
+                "kinds", lambda k: ~k.isin(owned) | F.col("shelf_in_scope")))
+    copies = copies.select("root", "id", "call_number", "day", F.explode("kinds").alias("kind"))
+    sizes = [s.pool_size for s in specs]
+    if any(size is None for size in sizes):
+        if len(specs) > 1:
+            raise ValueError("lists without a pool cut are computed one at a time")
         pool, bound = copies, None
     else:
         order = [F.desc_nulls_first("day"), F.desc("id")]
-        pool = _top(copies, order, spec.pool_size)
-        bound = spec.pool_size * (scope.roots if scope is not None else 1)
+        pool = _top(copies, order, max(sizes), by=("kind", "root"))
+        pool = pool.where(F.col("rank") <= _lookup({s.key: s.pool_size for s in specs})).drop("rank")
+        bound = sum(sizes) * (scope.roots if scope is not None else 1)
     pool = (pool.join(_call_numbers(cat), "call_number", "left")
             .withColumn("record", real_record()))
     if bound is not None:
-        # The pool is small and read three times below: store it once.
+        # The pools are small and read several times below: store them once.
         pool = pool.checkpoint()
     ok = F.col("record").isNotNull()
-    if spec.non_serial or spec.in_years:
-        ids = pool.select("record").where(F.col("record").isNotNull()).distinct()
+    if any(s.non_serial or s.in_years for s in specs):
+        years = {s.years for s in specs if s.in_years}
+        if len(years) > 1:
+            raise ValueError("lists tested for different years are computed one at a time")
+        ids = pool.select(F.col("record").alias("id")).where(F.col("id").isNotNull()).distinct()
         flags = marc_flags
         if flags is None:
             flags = record_marc_flags(
-                cat.record_entry.join(maybe_broadcast(ids.withColumnRenamed("record", "id"), bound),
-                                      "id", "left_semi"), spec.years)
-        flags = flags.select(F.col("id").alias("record"), "non_serial", "in_years")
-        pool = pool.join(flags, "record", "left")
-        if spec.non_serial:
-            ok = ok & P.is_true("non_serial")
-        if spec.in_years:
-            ok = ok & P.is_true("in_years")
-    if spec.title_owned and scope is not None:
+                cat.record_entry.join(maybe_broadcast(ids, bound), "id", "left_semi"),
+                next(iter(years)) if years else P.DEFAULT_YEARS)
+        pool = pool.join(flags.select(F.col("id").alias("record"), "non_serial", "in_years"),
+                         "record", "left")
+        needs_ns = _lookup({s.key: s.non_serial for s in specs})
+        needs_iy = _lookup({s.key: s.in_years for s in specs})
+        ok = ok & (~needs_ns | P.is_true("non_serial")) & (~needs_iy | P.is_true("in_years"))
+    if scope is not None and any(s.title_owned for s in specs):
         ids = pool.select("record").where(F.col("record").isNotNull()).distinct()
         owned = (cat.call_number.select("record", "owning_lib")
                  .join(maybe_broadcast(ids, bound), "record", "left_semi"))
         owned = scope.tag(owned, "owning_lib").select("root", "record").distinct()
         pool = pool.join(owned.withColumn("owned", F.lit(True)), ["root", "record"], "left")
-        ok = ok & P.is_true("owned")
+        needs_owned = _lookup({s.key: s.title_owned for s in specs})
+        ok = ok & (~needs_owned | P.is_true("owned"))
     return pool.withColumn("title", F.when(ok, F.col("record"))), bound
 
 
@@ -260,31 +335,39 @@ def title_dates(cat: Catalog, titles: DataFrame, bound: int | None,
               .where(F.col("day").isNotNull())
               .join(maybe_broadcast(latest.select("call_number"), bound), "call_number",
                     "left_semi"))
+    keep = [c for c in titles.columns if c not in ("record",)] + ["record", "call_number",
+                                                                   "last_added"]
     if scope is None:
         dates = copies.groupBy("call_number").agg(F.max("day").alias("last_added"))
-        return titles.join(latest, "record").join(dates, "call_number").select(
-            "root", "record", "call_number", "last_added")
+        return titles.join(latest, "record").join(dates, "call_number").select(*keep)
     dates = (scope.tag(copies, "circ_lib")
              .groupBy("root", "call_number").agg(F.max("day").alias("last_added")))
-    return titles.join(latest, "record").join(dates, ["root", "call_number"]).select(
-        "root", "record", "call_number", "last_added")
+    return titles.join(latest, "record").join(dates, ["root", "call_number"]).select(*keep)
 
 
-def new_arrivals(cat: Catalog, spec: ListSpec, scope: Scope | None = None,
-                 marc_flags: DataFrame | None = None) -> DataFrame:
-    """Newest titles among the newest copies, dated by the title's newest call number.
+def new_arrivals_many(cat: Catalog, specs: list[ListSpec], scope: Scope | None = None,
+                      marc_flags: DataFrame | None = None) -> DataFrame:
+    """Newest titles among the newest copies, for several lists at once.
 
-    The pool is the ``pool_size`` eligible copies with the latest creation day
-    (NULL days first, then higher copy id).  Copies whose title fails the
-    list's record tests keep their slot but add no title.  Each remaining title
-    is dated by :func:`title_dates`, and the latest ``limit`` are kept.
+    Returns ``(kind, root, record, position, last_added)``.  Copies whose
+    title fails a list's record tests keep their pool slot but add no title.
+    Each remaining title is dated by :func:`title_dates`, and the latest
+    ``limit`` are kept.
     """
-    pool, bound = _pool_titles(cat, spec, scope, marc_flags)
+    pool, bound = _pool_titles(cat, specs, scope, marc_flags)
     titles = pool.where(F.col("title").isNotNull()).select(
-        "root", F.col("title").alias("record")).distinct()
+        "kind", "root", F.col("title").alias("record")).distinct()
     dated = title_dates(cat, titles, bound, scope)
     order = [F.desc("last_added"), F.desc("record")]
-    return _finish(_top(dated, order, spec.limit), order, "last_added")
+    ranked = _top(dated, order, max(s.limit for s in specs), by=("kind", "root"))
+    ranked = ranked.where(F.col("rank") <= _lookup({s.key: s.limit for s in specs}))
+    return _finish(ranked, order, "last_added", by=("kind", "root"))
+
+
+def new_arrivals(cat: Catalog, spec: ListSpec, scope: Scope | None = None,
+                 marc_flags: DataFrame | None = None) -> DataFrame:
+    """Newest titles among the newest copies, dated by the title's newest call number."""
+    return new_arrivals_many(cat, [spec], scope, marc_flags).drop("kind")
 
 
 def new_arrivals_by_pool_date(cat: Catalog, spec: ListSpec, scope: Scope | None = None,
@@ -294,7 +377,7 @@ def new_arrivals_by_pool_date(cat: Catalog, spec: ListSpec, scope: Scope | None
     The no-title group of the pool is dated too and may take one of the
     ``limit`` slots before it is dropped.
     """
-    pool, _ = _pool_titles(cat, spec, scope, marc_flags)
+    pool, _ = _pool_titles(cat, [spec], scope, marc_flags)
     groups = (pool.groupBy("root", F.col("title").alias("record"))
               .agg(F.max("day").alias("last_added"))
               .where(F.col("last_added").isNotNull()))

@@ -50,35 +50,66 @@ def restrict(scope: L.Scope, roots: DataFrame) -> L.Scope:
     return L.Scope(closure.checkpoint(), scope.rows, scope.roots)
 
 
-def _as_fresh(df: DataFrame, spec: S.ListSpec) -> DataFrame:
+def _as_fresh(df: DataFrame) -> DataFrame:
     cols = []
     for name, dtype in (("last_added", T.DateType()), ("checkouts", T.LongType())):
         cols.append(F.col(name) if name in df.columns else F.lit(None).cast(dtype).alias(name))
-    return df.select("bucket", F.lit(spec.description).alias("description"), "record",
+    return df.select("bucket", "description", "record",
                      F.col("position").cast("int").alias("position"), *cols)
 
 
+def _groups(specs: tuple[S.ListSpec, ...]) -> list[list[S.ListSpec]]:
+    """List types that share one pass: same computation and scope level."""
+    groups: dict[tuple, list[S.ListSpec]] = {}
+    for spec in specs:
+        batched = spec.family == "borrowed" or (spec.family == "new" and spec.pool_size)
+        key = (spec.family, spec.level, spec.years) if batched else (spec.key,)
+        groups.setdefault(key, []).append(spec)
+    return list(groups.values())
+
+
+def ranked_lists(cat: Catalog, specs: list[S.ListSpec], as_of: str,
+                 scope: L.Scope | None) -> DataFrame:
+    """``(kind, root, record, position, value)`` for list types of one family and level."""
+    spec = specs[0]
+    if spec.family == "borrowed":
+        return L.most_borrowed_many(cat, specs, as_of, scope)
+    if spec.family == "new":
+        return L.new_arrivals_many(cat, specs, scope)
+    return L.compute(cat, spec, as_of, scope).withColumn("kind", F.lit(spec.key))
+
+
 def fresh_lists(cat: Catalog, specs: tuple[S.ListSpec, ...], as_of: str,
                 managed: DataFrame | None = None) -> DataFrame:
-    """``(bucket, description, record, position, last_added, checkouts)`` for all types."""
+    """``(bucket, description, record, position, last_added, checkouts)`` for all types.
+
+    Types of one family and scope level are computed in one pass (one read of
+    the loans for all most-borrowed types, one copy pool pass for all
+    new-arrival types), for the roots their buckets need, and each pass is
+    materialised before the next starts.
+    """
     if managed is None:
         managed = managed_buckets(cat.bucket, cat.usr, cat.org_unit, specs)
-    scoped = [s for s in specs if s.scoped]
-    scope = shared_scope(cat, managed) if scoped else None
+    scope = shared_scope(cat, managed) if any(s.scoped for s in specs) else None
     parts = []
-    for spec in specs:
-        buckets = managed.where(F.col("description") == spec.description).select("bucket", "root")
-        if spec.scoped:
+    for group in _groups(specs):
+        kinds = F.create_map(*[x for s in group for x in (F.lit(s.description), F.lit(s.key))])
+        buckets = (managed.where(F.col("description").isin([s.description for s in group]))
+                   .select("bucket", "description", "root", kinds[F.col("description")].alias("kind")))
+        if group[0].scoped:
             buckets = buckets.where(F.col("root").isNotNull())
-            ranked = L.compute(cat, spec, as_of, restrict(scope, buckets))
-            joined = buckets.join(maybe_broadcast(ranked, spec.limit * scope.roots), "root")
+            ranked = ranked_lists(cat, group, as_of, restrict(scope, buckets))
+            bound = sum(s.limit for s in group) * scope.roots
         else:
-            ranked = maybe_broadcast(
-                L.compute(cat, spec, as_of).withColumnRenamed("root", "list_root"), spec.limit)
-            joined = buckets.join(ranked, buckets["root"].eqNullSafe(ranked["list_root"]))
-        # Each type is materialised on its own: the lists are small, and one
-        # plan holding every type would grow past what the optimizer handles well.
-        parts.append(_as_fresh(joined, spec).checkpoint())
+            ranked = ranked_lists(cat, group, as_of, None)
+            bound = sum(s.limit for s in group)
+        ranked = maybe_broadcast(ranked.withColumnRenamed("root", "list_root")
+                                 .withColumnRenamed("kind", "list_kind"), bound)
+        joined = buckets.join(ranked, (buckets["kind"] == ranked["list_kind"])
+                              & buckets["root"].eqNullSafe(ranked["list_root"]))
+        # Each pass is materialised on its own: the lists are small, and one plan
+        # holding every pass would grow past what the optimizer handles well.
+        parts.append(_as_fresh(joined).checkpoint())
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -222,14 +253,15 @@ def lists_for_every_scope(cat: Catalog, as_of: str,
     """Every scoped list type computed with every organisation unit as its root."""
     from ..operators.lookups import all_units_scope
     scope = all_units_scope(cat)
+    descriptions = F.create_map(*[x for s in specs for x in (F.lit(s.key), F.lit(s.description))])
     parts = []
-    for spec in specs:
-        ranked = L.compute(cat, spec, as_of, scope)
+    for group in _groups(specs):
+        ranked = ranked_lists(cat, group, as_of, scope)
         cols = []
         for name, dtype in (("last_added", T.DateType()), ("checkouts", T.LongType())):
             cols.append(F.col(name) if name in ranked.columns
                         else F.lit(None).cast(dtype).alias(name))
-        parts.append(ranked.select(F.lit(spec.description).alias("description"), "root",
+        parts.append(ranked.select(descriptions[F.col("kind")].alias("description"), "root",
                                    "record", F.col("position").cast("int").alias("position"),
-                                   *cols))
+                                   *cols).checkpoint())
     return reduce(DataFrame.unionByName, parts)
