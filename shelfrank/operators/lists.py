@@ -171,7 +171,16 @@ def most_borrowed_many(cat: Catalog, specs: list[ListSpec], as_of: str,
     then dropped.
     """
     facts = borrowed_loans_many(cat, specs, as_of, scope)
-    counts = facts.groupBy("kind", "root", "record").agg(F.count(F.lit(1)).alias("checkouts"))
+    return rank_borrowed(count_borrowed(facts), specs)
+
+
+def count_borrowed(facts: DataFrame) -> DataFrame:
+    """Loans per ``(kind, root, record)`` as ``checkouts``."""
+    return facts.groupBy("kind", "root", "record").agg(F.count(F.lit(1)).alias("checkouts"))
+
+
+def rank_borrowed(counts: DataFrame, specs: list[ListSpec]) -> DataFrame:
+    """The top ``limit`` titles per ``(kind, root)`` by checkouts, the NULL title dropped."""
     order = [F.desc("checkouts"), F.desc_nulls_last("record")]
     limit = max(s.limit for s in specs)
     ranked = _top(counts, order, limit, by=("kind", "root"))
@@ -195,7 +204,27 @@ def recently_returned(cat: Catalog, spec: ListSpec, scope: Scope | None = None)
     names its record only if the copy is real with three flags and its
     location exists with three flags (scoped: owned in scope).
     """
-    loans = (cat.circulation.where(F.col("checkin_scan_time").isNotNull())
+    facts = returned_facts(cat, cat.circulation, scope)
+    # Repeated rows of one loan share all sort keys, so dense_rank counts each
+    # loan once and the cut stays a partial limit before the shuffle.
+    pool = facts if spec.pool_size is None else _top(facts, returned_order(), spec.pool_size,
+                                                     F.dense_rank).drop("rank")
+    return returned_from_pool(pool.dropDuplicates(["root", "id"]), spec, scope)
+
+
+def returned_order() -> list[Column]:
+    """Pool order of the recently-returned lists: check-in day, then time, then loan id."""
+    return [F.desc("day"), F.desc("checkin_scan_time"), F.desc("id")]
+
+
+def returned_facts(cat: Catalog, loans: DataFrame, scope: Scope | None) -> DataFrame:
+    """Checked-in loans with a real record: ``(root, id, checkin_scan_time, day, record, owning_lib, usable)``.
+
+    ``loans`` may be the loan table or a stream of its rows.  ``usable`` says
+    whether the copy and its location pass the flag tests; scoped rows are
+    tagged with every root whose scope holds the loan's ``circ_lib``.
+    """
+    loans = (loans.where(F.col("checkin_scan_time").isNotNull())
              .select("id", "target_copy", "circ_lib", "checkin_scan_time"))
     locs = cat.copy_location.select(F.col("id").alias("location"), "owning_lib",
                                     P.full_flags().alias("location_ok"))
@@ -212,12 +241,11 @@ def recently_returned(cat: Catalog, spec: ListSpec, scope: Scope | None = None)
         facts = facts.withColumn("root", null_root())
     else:
         facts = scope.tag(facts, "circ_lib")
-    facts = facts.withColumn("day", F.to_date("checkin_scan_time"))
-    # Repeated rows of one loan share all sort keys, so dense_rank counts each
-    # loan once and the cut stays a partial limit before the shuffle.
-    order = [F.desc("day"), F.desc("checkin_scan_time"), F.desc("id")]
-    pool = facts if spec.pool_size is None else _top(facts, order, spec.pool_size, F.dense_rank)
-    pool = pool.dropDuplicates(["root", "id"])
+    return facts.withColumn("day", F.to_date("checkin_scan_time"))
+
+
+def returned_from_pool(pool: DataFrame, spec: ListSpec, scope: Scope | None) -> DataFrame:
+    """Distinct titles of a check-in pool (one row per root and loan), cut by record id."""
     if scope is not None and spec.location_owned:
         pool = scope.flag_in_scope(pool, "owning_lib", "owned")
         usable = F.col("usable") & F.col("owned")

@@ -202,10 +202,22 @@ def refresh(cat: Catalog, target: str, as_of: str,
 
     Safe to rerun after a failure at any point: see the module notes.
     """
-    spark = cat.spark
     managed = managed_buckets(cat.bucket, cat.usr, cat.org_unit, specs)
     # Every list is computed and stored before the first member is written.
     fresh = fresh_lists(cat, specs, as_of, managed)
+    return publish(cat, target, managed, fresh, as_of)
+
+
+def publish(cat: Catalog, target: str, managed: DataFrame, fresh: DataFrame,
+            as_of: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``bucket_item`` with the ``fresh`` lists in force as a new version.
+
+    ``fresh`` holds materialised ``(bucket, description, record, position, ...)``
+    rows for buckets of ``managed``; the members in force before are the
+    newest committed version under ``target``, else ``cat.bucket_item``.
+    Returns the written ``(bucket_item, report)``.
+    """
+    spark = cat.spark
     current = current_items(spark, target, cat.bucket_item)
     # Versions written by runs that stopped before their log entry are never
     # read; this run redoes their work and records that it replaced them.
