@@ -18,6 +18,7 @@ loans competes for a slot and is dropped only after the cut.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,6 +85,22 @@ def _kinds(tests: list[tuple[str, Column]]) -> Column:
     return F.filter(tagged, lambda k: k.isNotNull())
 
 
+def _kind_mask(tests: list[tuple[str, Column]]) -> Column:
+    """The tests that hold as bits of an int (bit ``i`` for test ``i``); 0 when none holds.
+
+    An int keeps rows fixed-width, so aggregations over them stay hash-based.
+    """
+    bits = [F.when(test, F.lit(1 << i)).otherwise(F.lit(0)) for i, (_, test) in enumerate(tests)]
+    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
+def _mask_kinds(mask: Column, keys: list[str]) -> Column:
+    """The keys whose bit is set in ``mask``, as an array."""
+    tagged = F.array(*[F.when((mask.bitwiseAND(F.lit(1 << i))) != 0, F.lit(key))
+                       for i, key in enumerate(keys)])
+    return F.filter(tagged, lambda k: k.isNotNull())
+
+
 def _lookup(values: dict[str, object], key: str = "kind") -> Column:
     """A per-kind constant, looked up from a literal map."""
     pairs = [x for k, v in values.items() for x in (F.lit(k), F.lit(v))]
@@ -135,23 +152,24 @@ def borrowed_loans_many(cat: Catalog, specs: list[ListSpec], as_of: str,
              .select("id", "target_copy", "circ_lib", "xact_start"))
     locs = cat.copy_location.where(P.full_flags()).select(
         F.col("id").alias("location"), "owning_lib", "name")
-    kinds = _kinds([(s.key, _copy_test(s) & (s.location_name(F.col("name"))
-                                             if s.location_name else F.lit(True)))
-                    for s in specs])
+    mask = _kind_mask([(s.key, _copy_test(s) & (s.location_name(F.col("name"))
+                                                if s.location_name else F.lit(True)))
+                       for s in specs])
     copies = (cat.copies.where(P.available_copy())
               .select(F.col("id").alias("target_copy"), "call_number", "location", "circ_modifier")
               .join(locs, "location")
               .join(_call_numbers(cat), "call_number", "left")
               .select("target_copy", real_record().alias("record"), "owning_lib",
-                      kinds.alias("kinds"))
-              .where(F.size("kinds") > 0))
+                      mask.alias("kinds"))
+              .where(F.col("kinds") != 0))
     facts = loans.join(copies, "target_copy").dropDuplicates(["target_copy", "id"])
     if scope is None:
         facts = facts.withColumn("root", null_root())
     else:
         facts = scope.keep_in_scope(scope.tag(facts, "circ_lib"), "owning_lib")
     cutoffs = _lookup({s.key: str(s.days) for s in specs})
-    facts = facts.select("root", "id", "record", "xact_start", F.explode("kinds").alias("kind"))
+    facts = facts.select("root", "id", "record", "xact_start",
+                         F.explode(_mask_kinds(F.col("kinds"), [s.key for s in specs])).alias("kind"))
     start = P.ntz(as_of) - F.make_dt_interval(days=cutoffs.cast("int"))
     return facts.where(F.col("xact_start") > start).select("kind", "root", "id", "record")
 
@@ -195,7 +213,8 @@ def most_borrowed(cat: Catalog, spec: ListSpec, as_of: str, scope: Scope | None
 
 # ------------------------------------------------------------ recently returned
 
-def recently_returned(cat: Catalog, spec: ListSpec, scope: Scope | None = None) -> DataFrame:
+def recently_returned(cat: Catalog, spec: ListSpec, scope: Scope | None = None,
+                      overfetch: int = 4) -> DataFrame:
     """Distinct titles among the latest check-ins, cut by record id.
 
     The pool is the ``pool_size`` checked-in loans (once per id) with the
@@ -203,12 +222,14 @@ def recently_returned(cat: Catalog, spec: ListSpec, scope: Scope | None = None)
     leads to a record above 0 (scoped: ``circ_lib`` in scope).  A pooled loan
     names its record only if the copy is real with three flags and its
     location exists with three flags (scoped: owned in scope).
+
+    The loan history is never joined as a whole: see :func:`returned_pool`.
     """
-    facts = returned_facts(cat, cat.circulation, scope)
-    # Repeated rows of one loan share all sort keys, so dense_rank counts each
-    # loan once and the cut stays a partial limit before the shuffle.
-    pool = facts if spec.pool_size is None else _top(facts, returned_order(), spec.pool_size,
-                                                     F.dense_rank).drop("rank")
+    loans = checked_in(cat.circulation, scope)
+    if spec.pool_size is None:
+        pool = loans.join(returned_copies(cat), "target_copy")
+    else:
+        pool = returned_pool(cat, loans, spec.pool_size, overfetch)
     return returned_from_pool(pool.dropDuplicates(["root", "id"]), spec, scope)
 
 
@@ -217,31 +238,89 @@ def returned_order() -> list[Column]:
     return [F.desc("day"), F.desc("checkin_scan_time"), F.desc("id")]
 
 
-def returned_facts(cat: Catalog, loans: DataFrame, scope: Scope | None) -> DataFrame:
-    """Checked-in loans with a real record: ``(root, id, checkin_scan_time, day, record, owning_lib, usable)``.
+def checked_in(loans: DataFrame, scope: Scope | None) -> DataFrame:
+    """Checked-in loans ``(root, id, target_copy, checkin_scan_time, day)``.
 
-    ``loans`` may be the loan table or a stream of its rows.  ``usable`` says
-    whether the copy and its location pass the flag tests; scoped rows are
-    tagged with every root whose scope holds the loan's ``circ_lib``.
+    Scoped rows are tagged with every root whose scope holds the loan's
+    ``circ_lib``; consortium rows get the NULL root.
     """
     loans = (loans.where(F.col("checkin_scan_time").isNotNull())
              .select("id", "target_copy", "circ_lib", "checkin_scan_time"))
+    tagged = loans.withColumn("root", null_root()) if scope is None else scope.tag(loans, "circ_lib")
+    return tagged.select("root", "id", "target_copy", "checkin_scan_time",
+                         F.to_date("checkin_scan_time").alias("day"))
+
+
+def returned_copies(cat: Catalog, wanted: DataFrame | None = None,
+                    rows: int | None = None) -> DataFrame:
+    """``(target_copy, record, owning_lib, usable)`` for copies whose title is above 0.
+
+    ``usable`` says whether the copy and its location pass the flag tests.
+    ``wanted`` (a ``target_copy`` column of at most ``rows`` rows) limits the
+    copies looked up, through broadcast semi-joins, so neither the copies nor
+    the call numbers are shuffled.
+    """
+    copies = cat.copies.select(F.col("id").alias("target_copy"), "call_number", "location",
+                               P.available_copy().alias("copy_ok"))
+    call_numbers = _call_numbers(cat).where(F.col("record") > 0)
+    if wanted is not None:
+        copies = copies.join(maybe_broadcast(wanted, rows), "target_copy", "left_semi").checkpoint()
+        call_numbers = call_numbers.join(
+            maybe_broadcast(copies.select("call_number").distinct(), rows), "call_number",
+            "left_semi")
     locs = cat.copy_location.select(F.col("id").alias("location"), "owning_lib",
                                     P.full_flags().alias("location_ok"))
-    copies = (cat.copies
-              .select(F.col("id").alias("target_copy"), "call_number", "location",
-                      P.available_copy().alias("copy_ok"))
-              .join(_call_numbers(cat), "call_number")
-              .where(F.col("record") > 0)
-              .join(locs, "location", "left")
-              .select("target_copy", "record", "owning_lib",
-                      (F.col("copy_ok") & P.is_true("location_ok")).alias("usable")))
-    facts = loans.join(copies, "target_copy")
-    if scope is None:
-        facts = facts.withColumn("root", null_root())
-    else:
-        facts = scope.tag(facts, "circ_lib")
-    return facts.withColumn("day", F.to_date("checkin_scan_time"))
+    return (copies.join(call_numbers, "call_number")
+            .join(locs, "location", "left")
+            .select("target_copy", "record", "owning_lib",
+                    (F.col("copy_ok") & P.is_true("location_ok")).alias("usable")))
+
+
+def returned_facts(cat: Catalog, loans: DataFrame, scope: Scope | None) -> DataFrame:
+    """Checked-in loans with a real record, for every root: the full join.
+
+    ``loans`` may be the loan table or a stream of its rows.
+    """
+    return checked_in(loans, scope).join(returned_copies(cat), "target_copy")
+
+
+def returned_pool(cat: Catalog, loans: DataFrame, size: int, overfetch: int = 4) -> DataFrame:
+    """The latest ``size`` check-ins per root whose copy has a title above 0.
+
+    Only a title lookup decides which loans qualify, yet the pool is tiny
+    next to the loan history.  So each root first keeps its latest
+    ``size * overfetch`` check-ins (a partial limit in every task, before any
+    shuffle), and only those are looked up.  If at least ``size`` of them
+    qualify, they hold the root's pool exactly: a qualifying loan outside
+    the candidates ranks below every candidate.  A root whose candidates
+    were cut and hold fewer than ``size`` qualifying loans is recomputed over
+    all its loans.
+    """
+    order = returned_order()
+    cut = size * overfetch
+    # Repeated rows of one loan share all sort keys, so dense_rank keeps each
+    # loan whole and the cut stays a partial limit before the shuffle.
+    candidates = _top(loans, order, cut, F.dense_rank).drop("rank").checkpoint()
+    n = candidates.count()
+    copies = returned_copies(cat, candidates.select("target_copy").distinct(), n)
+    resolved = candidates.join(maybe_broadcast(copies, n), "target_copy")
+    pool = _top(resolved, order, size, F.dense_rank).drop("rank")
+    found = copies.select("target_copy", F.lit(True).alias("found"))
+    short = (candidates.join(maybe_broadcast(found, n), "target_copy", "left")
+             .groupBy("root")
+             .agg(F.countDistinct("id").alias("candidates"),
+                  F.countDistinct(F.when(F.col("found"), F.col("id"))).alias("qualifying"))
+             .where((F.col("candidates") >= cut) & (F.col("qualifying") < size))
+             .select(F.col("root").alias("short_root"))
+             .checkpoint())
+    if short.isEmpty():
+        return pool
+    short = F.broadcast(short)  # at most one row per root
+    same = F.col("root").eqNullSafe(F.col("short_root"))
+    rest = (loans.join(short, same, "left_semi")
+            .join(returned_copies(cat), "target_copy"))
+    return (pool.join(short, same, "left_anti")
+            .unionByName(_top(rest, order, size, F.dense_rank).drop("rank")))
 
 
 def returned_from_pool(pool: DataFrame, spec: ListSpec, scope: Scope | None) -> DataFrame:

@@ -153,3 +153,15 @@ def test_managed_buckets_need_an_exact_description(cat):
     types = {s.description for s in S.MANAGED}
     want = {r.id for r in cat.bucket.collect() if r.description in types}
     assert got == want
+
+
+@pytest.mark.parametrize("spec", [S.RETURNED_ALL, S.RETURNED_SYSTEM], ids=lambda s: s.key)
+def test_returned_pool_is_exact_when_candidates_run_short(spark, cat, spec):
+    # With no overfetch most roots hold fewer usable candidates than the pool
+    # needs, so they are recomputed over all their loans.
+    from shelfrank.plans.lists import scope_for
+    managed = managed_buckets(cat.bucket, cat.usr, cat.org_unit, [spec])
+    scope = scope_for(cat, managed) if spec.scoped else None
+    tight = L.recently_returned(cat, spec, scope, overfetch=1).collect()
+    loose = L.recently_returned(cat, spec, scope, overfetch=50).collect()
+    assert sorted(tight) == sorted(loose)
