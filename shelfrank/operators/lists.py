@@ -41,6 +41,14 @@ class Scope:
     rows: int
     roots: int
 
+    @classmethod
+    def of(cls, closure: DataFrame) -> "Scope":
+        """A scope over a stored closure, with its row and root counts (one job)."""
+        # Every root pairs with itself, so the roots are the rows with root == org_id.
+        sizes = closure.agg(F.count(F.lit(1)).alias("rows"),
+                            F.count(F.when(F.col("root") == F.col("org_id"), 1)).alias("roots")).first()
+        return cls(closure, sizes["rows"], max(sizes["roots"], 1))
+
     def units(self, unit_col: str) -> DataFrame:
         """The closure with ``org_id`` renamed to ``unit_col``, broadcast if small."""
         return maybe_broadcast(self.closure.select("root", F.col("org_id").alias(unit_col)),
@@ -229,7 +237,8 @@ def recently_returned(cat: Catalog, spec: ListSpec, scope: Scope | None = None,
     if spec.pool_size is None:
         pool = loans.join(returned_copies(cat), "target_copy")
     else:
-        pool = returned_pool(cat, loans, spec.pool_size, overfetch)
+        pool = returned_pool(cat, loans, spec.pool_size, overfetch,
+                             scope.roots if scope is not None else 1)
     return returned_from_pool(pool.dropDuplicates(["root", "id"]), spec, scope)
 
 
@@ -284,42 +293,44 @@ def returned_facts(cat: Catalog, loans: DataFrame, scope: Scope | None) -> DataF
     return checked_in(loans, scope).join(returned_copies(cat), "target_copy")
 
 
-def returned_pool(cat: Catalog, loans: DataFrame, size: int, overfetch: int = 4) -> DataFrame:
+def returned_pool(cat: Catalog, loans: DataFrame, size: int, overfetch: int = 4,
+                  roots: int = 1) -> DataFrame:
     """The latest ``size`` check-ins per root whose copy has a title above 0.
 
     Only a title lookup decides which loans qualify, yet the pool is tiny
-    next to the loan history.  So each root first keeps its latest
-    ``size * overfetch`` check-ins (a partial limit in every task, before any
-    shuffle), and only those are looked up.  If at least ``size`` of them
-    qualify, they hold the root's pool exactly: a qualifying loan outside
-    the candidates ranks below every candidate.  A root whose candidates
-    were cut and hold fewer than ``size`` qualifying loans is recomputed over
-    all its loans.
+    next to the loan history.  So each of the ``roots`` roots first keeps its
+    latest ``size * overfetch`` check-ins (a partial limit in every task,
+    before any shuffle), and only those are looked up.  If at least ``size``
+    of them qualify, they hold the root's pool exactly: a qualifying loan
+    outside the candidates ranks below every candidate.  A root whose
+    candidates were cut and hold fewer than ``size`` qualifying loans is
+    recomputed over all its loans.
     """
     order = returned_order()
     cut = size * overfetch
     # Repeated rows of one loan share all sort keys, so dense_rank keeps each
-    # loan whole and the cut stays a partial limit before the shuffle.
+    # loan whole and the cut stays a partial limit before the shuffle.  Each
+    # root keeps at most ``cut`` distinct loans, hence copies.
     candidates = _top(loans, order, cut, F.dense_rank).drop("rank").checkpoint()
-    n = candidates.count()
-    copies = returned_copies(cat, candidates.select("target_copy").distinct(), n)
-    resolved = candidates.join(maybe_broadcast(copies, n), "target_copy")
+    bound = cut * roots
+    copies = returned_copies(cat, candidates.select("target_copy").distinct(), bound)
+    resolved = candidates.join(maybe_broadcast(copies, bound), "target_copy")
     pool = _top(resolved, order, size, F.dense_rank).drop("rank")
     found = copies.select("target_copy", F.lit(True).alias("found"))
-    short = (candidates.join(maybe_broadcast(found, n), "target_copy", "left")
+    short = (candidates.join(maybe_broadcast(found, bound), "target_copy", "left")
              .groupBy("root")
              .agg(F.countDistinct("id").alias("candidates"),
                   F.countDistinct(F.when(F.col("found"), F.col("id"))).alias("qualifying"))
              .where((F.col("candidates") >= cut) & (F.col("qualifying") < size))
-             .select(F.col("root").alias("short_root"))
-             .checkpoint())
-    if short.isEmpty():
+             .select("root").collect())  # at most one row per root
+    if not short:
         return pool
-    short = F.broadcast(short)  # at most one row per root
+    short_roots = F.broadcast(cat.spark.createDataFrame(
+        [(r.root,) for r in short], "short_root int"))
     same = F.col("root").eqNullSafe(F.col("short_root"))
-    rest = (loans.join(short, same, "left_semi")
+    rest = (loans.join(short_roots, same, "left_semi")
             .join(returned_copies(cat), "target_copy"))
-    return (pool.join(short, same, "left_anti")
+    return (pool.join(short_roots, same, "left_anti")
             .unionByName(_top(rest, order, size, F.dense_rank).drop("rank")))
 
 
@@ -388,10 +399,20 @@ def _pool_titles(cat: Catalog, specs: list[ListSpec], scope: Scope | None,
         pool = _top(copies, order, max(sizes), by=("kind", "root"))
         pool = pool.where(F.col("rank") <= _lookup({s.key: s.pool_size for s in specs})).drop("rank")
         bound = sum(sizes) * (scope.roots if scope is not None else 1)
-    pool = (pool.join(_call_numbers(cat), "call_number", "left")
-            .withColumn("record", real_record()))
+    call_numbers = _call_numbers(cat)
+    if bound is not None:
+        # The pools are small and read several times below: store them once,
+        # and look up only their call numbers (a broadcast semi-join, so the
+        # call-number table is scanned but never shuffled).
+        pool = pool.checkpoint()
+        call_numbers = call_numbers.join(
+            maybe_broadcast(pool.select("call_number").distinct(), bound), "call_number",
+            "left_semi")
+        pool = pool.join(maybe_broadcast(call_numbers, bound), "call_number", "left")
+    else:
+        pool = pool.join(call_numbers, "call_number", "left")
+    pool = pool.withColumn("record", real_record())
     if bound is not None:
-        # The pools are small and read several times below: store them once.
         pool = pool.checkpoint()
     ok = F.col("record").isNotNull()
     if any(s.non_serial or s.in_years for s in specs):

@@ -143,7 +143,4 @@ def title_added_date_in_scope(cat: Catalog, scope: Scope) -> DataFrame:
 def all_units_scope(cat: Catalog) -> Scope:
     """Every organisation unit as a scope root."""
     from .scope import org_descendants
-    closure = org_descendants(cat.org_unit).select("root", "org_id")
-    rows = closure.count()
-    roots = closure.where(F.col("root") == F.col("org_id")).count()
-    return Scope(closure, rows, max(roots, 1))
+    return Scope.of(org_descendants(cat.org_unit).select("root", "org_id"))

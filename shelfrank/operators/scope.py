@@ -98,8 +98,7 @@ def bucket_scope_units(managed: DataFrame, closure: DataFrame) -> DataFrame:
         F.broadcast(closure.select("root", "org_id")), "root").select("bucket", "root", "org_id")
 
 
-def scope_closure(org_unit: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
-    """Closure ``(root, org_id)`` for the distinct roots in ``roots.root``, and its size."""
+def scope_closure(org_unit: DataFrame, roots: DataFrame) -> DataFrame:
+    """Stored closure ``(root, org_id)`` for the distinct roots in ``roots.root``."""
     wanted = roots.where(F.col("root").isNotNull()).select(F.col("root").alias("id")).distinct()
-    closure = org_descendants(org_unit, wanted).select("root", "org_id")
-    return closure, closure.count()
+    return org_descendants(org_unit, wanted).select("root", "org_id")

@@ -33,10 +33,7 @@ def output_columns(spec: S.ListSpec) -> list[str]:
 
 def scope_for(cat: Catalog, roots: DataFrame) -> L.Scope:
     """Closure of the non-NULL roots in ``roots.root``, with its size checked."""
-    closure, rows = scope_closure(cat.org_unit, roots)
-    # Every root pairs with itself, so the roots are the depth-0 rows.
-    n_roots = closure.where(F.col("root") == F.col("org_id")).count()
-    return L.Scope(closure, rows, max(n_roots, 1))
+    return L.Scope.of(scope_closure(cat.org_unit, roots))
 
 
 def lists_for_roots(cat: Catalog, spec: S.ListSpec, as_of: str,

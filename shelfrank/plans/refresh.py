@@ -38,9 +38,7 @@ ITEM_COLUMNS = [f.name for f in SCHEMAS["bucket_item"].fields]
 
 def shared_scope(cat: Catalog, managed: DataFrame) -> L.Scope:
     """One closure for the roots of every scoped managed bucket."""
-    closure, rows = scope_closure(cat.org_unit, managed.where(F.col("level") != "all"))
-    n_roots = closure.where(F.col("root") == F.col("org_id")).count()
-    return L.Scope(closure, rows, max(n_roots, 1))
+    return L.Scope.of(scope_closure(cat.org_unit, managed.where(F.col("level") != "all")))
 
 
 def restrict(scope: L.Scope, roots: DataFrame) -> L.Scope:
