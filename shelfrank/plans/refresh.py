@@ -21,6 +21,8 @@ A refresh runs in three steps:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,9 @@ from ..operators.scope import managed_buckets, maybe_broadcast, scope_closure
 from ..sources.catalog import SCHEMAS, Catalog
 from . import specs as S
 
+# Passes of a refresh computed at the same time.
+PASS_THREADS = 4
+
 FRESH_COLUMNS = ["bucket", "description", "record", "position", "last_added", "checkouts"]
 ITEM_COLUMNS = [f.name for f in SCHEMAS["bucket_item"].fields]
 
@@ -89,8 +94,9 @@ def fresh_lists(cat: Catalog, specs: tuple[S.ListSpec, ...], as_of: str,
     if managed is None:
         managed = managed_buckets(cat.bucket, cat.usr, cat.org_unit, specs)
     scope = shared_scope(cat, managed) if any(s.scoped for s in specs) else None
-    parts = []
-    for group in _groups(specs):
+    managed = managed.checkpoint()  # one row per managed bucket, read by every pass
+
+    def one_pass(group: list[S.ListSpec]) -> DataFrame:
         kinds = F.create_map(*[x for s in group for x in (F.lit(s.description), F.lit(s.key))])
         buckets = (managed.where(F.col("description").isin([s.description for s in group]))
                    .select("bucket", "description", "root", kinds[F.col("description")].alias("kind")))
@@ -107,8 +113,20 @@ def fresh_lists(cat: Catalog, specs: tuple[S.ListSpec, ...], as_of: str,
                               & buckets["root"].eqNullSafe(ranked["list_root"]))
         # Each pass is materialised on its own: the lists are small, and one plan
         # holding every pass would grow past what the optimizer handles well.
-        parts.append(_as_fresh(joined).checkpoint())
-    return reduce(DataFrame.unionByName, parts)
+        return _as_fresh(joined).checkpoint()
+
+    return reduce(DataFrame.unionByName, run_passes(one_pass, _groups(specs)))
+
+
+def run_passes(one_pass: Callable[[list[S.ListSpec]], DataFrame],
+               groups: list[list[S.ListSpec]]) -> list[DataFrame]:
+    """Materialise independent passes concurrently.
+
+    Spark schedules jobs submitted from several driver threads side by side,
+    so the small stages of one pass fill slots left idle by another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(PASS_THREADS, len(groups)))) as pool:
+        return list(pool.map(one_pass, groups))
 
 
 def refresh_report(managed: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -264,14 +282,15 @@ def lists_for_every_scope(cat: Catalog, as_of: str,
     from ..operators.lookups import all_units_scope
     scope = all_units_scope(cat)
     descriptions = F.create_map(*[x for s in specs for x in (F.lit(s.key), F.lit(s.description))])
-    parts = []
-    for group in _groups(specs):
+
+    def one_pass(group: list[S.ListSpec]) -> DataFrame:
         ranked = ranked_lists(cat, group, as_of, scope)
         cols = []
         for name, dtype in (("last_added", T.DateType()), ("checkouts", T.LongType())):
             cols.append(F.col(name) if name in ranked.columns
                         else F.lit(None).cast(dtype).alias(name))
-        parts.append(ranked.select(descriptions[F.col("kind")].alias("description"), "root",
-                                   "record", F.col("position").cast("int").alias("position"),
-                                   *cols).checkpoint())
-    return reduce(DataFrame.unionByName, parts)
+        return ranked.select(descriptions[F.col("kind")].alias("description"), "root",
+                             "record", F.col("position").cast("int").alias("position"),
+                             *cols).checkpoint()
+
+    return reduce(DataFrame.unionByName, run_passes(one_pass, _groups(specs)))
