@@ -9,7 +9,7 @@ Extra columns are allowed and ignored.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -107,7 +107,7 @@ class Catalog:
         """A catalog that uses ``df`` in place of the stored table ``name``."""
         tables = dict(self.tables)
         tables[name] = df
-        return Catalog(self.spark, self.source, tables)
+        return replace(self, tables=tables)
 
 
 def load_catalog(spark: SparkSession, source: str) -> Catalog:
