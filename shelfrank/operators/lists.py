@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ..functions import predicates as P
 from ..plans.specs import ListSpec
 from ..sources.catalog import Catalog
+from .joins import join_copies
 from .scope import maybe_broadcast
 
 def null_root() -> Column:
@@ -235,7 +236,7 @@ def recently_returned(cat: Catalog, spec: ListSpec, scope: Scope | None = None,
     """
     loans = checked_in(cat.circulation, scope)
     if spec.pool_size is None:
-        pool = loans.join(returned_copies(cat), "target_copy")
+        pool = join_copies(loans, returned_copies(cat), how="inner")
     else:
         pool = returned_pool(cat, loans, spec.pool_size, overfetch,
                              scope.roots if scope is not None else 1)
@@ -290,7 +291,7 @@ def returned_facts(cat: Catalog, loans: DataFrame, scope: Scope | None) -> DataF
 
     ``loans`` may be the loan table or a stream of its rows.
     """
-    return checked_in(loans, scope).join(returned_copies(cat), "target_copy")
+    return join_copies(checked_in(loans, scope), returned_copies(cat), how="inner")
 
 
 def returned_pool(cat: Catalog, loans: DataFrame, size: int, overfetch: int = 4,
@@ -328,8 +329,8 @@ def returned_pool(cat: Catalog, loans: DataFrame, size: int, overfetch: int = 4,
     short_roots = F.broadcast(cat.spark.createDataFrame(
         [(r.root,) for r in short], "short_root int"))
     same = F.col("root").eqNullSafe(F.col("short_root"))
-    rest = (loans.join(short_roots, same, "left_semi")
-            .join(returned_copies(cat), "target_copy"))
+    rest = join_copies(loans.join(short_roots, same, "left_semi"), returned_copies(cat),
+                       how="inner")
     return (pool.join(short_roots, same, "left_anti")
             .unionByName(_top(rest, order, size, F.dense_rank).drop("rank")))
 

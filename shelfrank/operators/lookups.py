@@ -17,23 +17,15 @@ from pyspark.sql import functions as F
 
 from ..functions import predicates as P
 from ..sources.catalog import Catalog
+from .joins import join_copies
 from .lists import Scope, real_record, record_marc_flags
 
 __all__ = ["record_marc_flags"]
 
 
-def resolve_copies(facts: DataFrame, copy_side: DataFrame, key: str = "target_copy",
-                   hot_keys: tuple[int, ...] = (P.PLACEHOLDER_COPY,)) -> DataFrame:
-    """Left join ``facts`` to ``copy_side`` on ``key``, splitting off known hot keys.
-
-    Rows whose key is one of ``hot_keys`` join a broadcast of the matching
-    (at most ``len(hot_keys)``) copy rows; the rest use a shuffle join.
-    """
-    is_hot = F.col(key).isin(list(hot_keys))
-    hot_side = F.broadcast(copy_side.where(is_hot))
-    hot = facts.where(is_hot).join(hot_side, key, "left")
-    cold = facts.where(~is_hot | F.col(key).isNull()).join(copy_side.where(~is_hot), key, "left")
-    return hot.unionByName(cold)
+def resolve_copies(facts: DataFrame, copy_side: DataFrame, key: str = "target_copy") -> DataFrame:
+    """Left join ``facts`` to ``copy_side`` on ``key``, the placeholder copy split off."""
+    return join_copies(facts, copy_side, key, "left")
 
 
 def copy_records(cat: Catalog) -> DataFrame:
