@@ -150,9 +150,9 @@ def borrowed_loans_many(cat: Catalog, specs: list[ListSpec], as_of: str,
     NULL when the copy's call number has no record above 0.
 
     All lists share one pass: loans are read once for the longest window,
-    joined to copies in one shuffle (whose partitioning also serves the per-id
-    de-duplication, as repeated rows share ``target_copy``), and a row is
-    expanded into the lists it qualifies for only after that.
+    de-duplicated by id, joined to the eligible copies (tagged with the lists
+    they qualify for as a bitmask), and a row is expanded into its lists only
+    after that.
     """
     longest = max(s.days for s in specs)
     loans = (cat.circulation
@@ -171,7 +171,10 @@ def borrowed_loans_many(cat: Catalog, specs: list[ListSpec], as_of: str,
               .select("target_copy", real_record().alias("record"), "owning_lib",
                       mask.alias("kinds"))
               .where(F.col("kinds") != 0))
-    facts = loans.join(copies, "target_copy").dropDuplicates(["target_copy", "id"])
+    # One row per loan id before the join: ids never hold many rows, so this
+    # shuffle is balanced whatever the copies, and a copy holding a large share
+    # of the loans only skews the join, which adaptive execution splits.
+    facts = loans.dropDuplicates(["id"]).join(copies, "target_copy")
     if scope is None:
         facts = facts.withColumn("root", null_root())
     else:
