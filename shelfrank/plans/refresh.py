@@ -148,7 +148,9 @@ def replace_lists(current: DataFrame, fresh: DataFrame, as_of: str) -> DataFrame
     above the current maximum, derived from ``(bucket, position)`` so that the
     result does not depend on partitioning; ``pos`` is the list position.
     """
-    refreshed = fresh.select("bucket").distinct()
+    # At most one row per fresh member: broadcast when small, so a bucket with
+    # very many stored members never gathers in one join task.
+    refreshed = maybe_broadcast(fresh.select("bucket").distinct(), fresh.count())
     kept = current.join(refreshed, "bucket", "left_anti")
     base = current.agg(F.max("id")).first()[0] or 0
     added = (fresh
@@ -257,7 +259,7 @@ def publish(cat: Catalog, target: str, managed: DataFrame, fresh: DataFrame,
 def list_changes(current: DataFrame, fresh: DataFrame) -> DataFrame:
     """Titles each refreshed bucket gains (``added``) and loses (``removed``)."""
     new = fresh.select("bucket", "record", "position")
-    refreshed = new.select("bucket").distinct()
+    refreshed = maybe_broadcast(new.select("bucket").distinct(), fresh.count())
     old = (current.join(refreshed, "bucket", "left_semi")
            .select("bucket", F.col("target_biblio_record_entry").alias("record")).distinct())
     added = (new.join(old, ["bucket", "record"], "left_anti")
