@@ -34,12 +34,21 @@ def notice_outputs(events: DataFrame, outputs: DataFrame) -> DataFrame:
         "event_def", "run_date", "output", "events")
 
 
-def notice_digest(events: DataFrame, outputs: DataFrame) -> DataFrame:
+def notice_digest(events: DataFrame, outputs: DataFrame, event_def: int | None = None,
+                  day: str | None = None) -> DataFrame:
     """One notice file body per ``(event_def, run_date)`` with at least one event.
 
     ``outputs`` counts the distinct existing outputs; the body holds their
     data in ascending id order, NULL data as empty text, with no separator.
+    ``event_def`` and ``day`` (``yyyy-MM-dd``) restrict the digests built;
+    both filters reach the event scan.
     """
+    if event_def is not None:
+        events = events.where(F.col("event_def") == F.lit(event_def))
+    if day is not None:
+        start = F.lit(day).cast("date").cast("timestamp_ntz")
+        events = events.where((F.col("run_time") >= start)
+                              & (F.col("run_time") < start + F.expr("INTERVAL 1 DAY")))
     groups = dated_events(events).select("event_def", "run_date").distinct()
     members = (notice_outputs(events, outputs)
                .join(outputs.select(F.col("id").alias("output"), "data"), "output")

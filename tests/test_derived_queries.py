@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.operators import approx as A
 from shelfrank.operators import lists as L
@@ -11,7 +12,8 @@ from shelfrank.operators.scope import managed_buckets
 from shelfrank.plans import jobs
 from shelfrank.plans import refresh as R
 from shelfrank.plans import specs as S
-from shelfrank.plans.lists import lists_for_roots
+from shelfrank.operators import notices as N
+from shelfrank.plans.lists import list_for_buckets, lists_for_roots, scope_for
 from shelfrank.sources.catalog import load_catalog
 
 FOLDER = "odd"
@@ -159,9 +161,28 @@ def test_managed_buckets_need_an_exact_description(cat):
 def test_returned_pool_is_exact_when_candidates_run_short(spark, cat, spec):
     # With no overfetch most roots hold fewer usable candidates than the pool
     # needs, so they are recomputed over all their loans.
-    from shelfrank.plans.lists import scope_for
     managed = managed_buckets(cat.bucket, cat.usr, cat.org_unit, [spec])
     scope = scope_for(cat, managed) if spec.scoped else None
     tight = L.recently_returned(cat, spec, scope, overfetch=1).collect()
     loose = L.recently_returned(cat, spec, scope, overfetch=50).collect()
     assert sorted(tight) == sorted(loose)
+
+
+def test_digest_of_one_definition_and_day_equals_its_row_of_all(spark, cat):
+    every = N.notice_digest(cat.trigger_event, cat.event_output).collect()
+    pick = max(every, key=lambda r: r.outputs)
+    one = N.notice_digest(cat.trigger_event, cat.event_output, event_def=pick.event_def,
+                          day=pick.run_date.isoformat()).collect()
+    assert one == [pick]
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_lists_do_not_depend_on_partitioning_or_row_order(spark, cat, parts):
+    shuffled = cat
+    for table in ("circulation", "copies", "call_number", "copy_location", "bucket"):
+        shuffled = shuffled.with_table(
+            table, getattr(cat, table).repartition(parts, F.rand(parts)))
+    for spec in (S.TOP_14D_SYSTEM, S.NEW_ITEMS_ALL, S.RETURNED_SYSTEM, S.NEW_ITEMS_BRANCH):
+        want = sorted(list_for_buckets(cat, spec, AS_OF).collect())
+        got = sorted(list_for_buckets(shuffled, spec, AS_OF).collect())
+        assert got == want, spec.key
