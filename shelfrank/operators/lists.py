@@ -70,14 +70,14 @@ class Scope:
                 .withColumn(name, P.is_true(name)))
 
 
-def _top(df: DataFrame, order: list[Column], limit: int, fn=F.row_number,
+def top_per_group(df: DataFrame, order: list[Column], limit: int, fn=F.row_number,
          by: tuple[str, ...] = ("root",)) -> DataFrame:
     """Rows ranked within ``limit`` per ``by`` group (``rank`` column added)."""
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn("rank", fn().over(w)).where(F.col("rank") <= F.lit(int(limit)))
 
 
-def _finish(ranked: DataFrame, order: list[Column], value: str | None,
+def number_positions(ranked: DataFrame, order: list[Column], value: str | None,
             by: tuple[str, ...] = ("root",)) -> DataFrame:
     """Drop the no-title row and number the rest from 1 in ``order``."""
     kept = ranked.where(F.col("record").isNotNull())
@@ -120,7 +120,7 @@ def _copy_test(spec: ListSpec) -> Column:
     return spec.copy_test() if spec.copy_test is not None else F.lit(True)
 
 
-def _locations(cat: Catalog, spec: ListSpec) -> DataFrame:
+def eligible_locations(cat: Catalog, spec: ListSpec) -> DataFrame:
     loc = cat.copy_location
     test = P.full_flags() if spec.location == "full" else P.is_true("opac_visible")
     if spec.location_name is not None:
@@ -213,9 +213,9 @@ def rank_borrowed(counts: DataFrame, specs: list[ListSpec]) -> DataFrame:
     """The top ``limit`` titles per ``(kind, root)`` by checkouts, the NULL title dropped."""
     order = [F.desc("checkouts"), F.desc_nulls_last("record")]
     limit = max(s.limit for s in specs)
-    ranked = _top(counts, order, limit, by=("kind", "root"))
+    ranked = top_per_group(counts, order, limit, by=("kind", "root"))
     ranked = ranked.where(F.col("rank") <= _lookup({s.key: s.limit for s in specs}))
-    return _finish(ranked, order, "checkouts", by=("kind", "root"))
+    return number_positions(ranked, order, "checkouts", by=("kind", "root"))
 
 
 def most_borrowed(cat: Catalog, spec: ListSpec, as_of: str, scope: Scope | None = None) -> DataFrame:
@@ -315,11 +315,11 @@ def returned_pool(cat: Catalog, loans: DataFrame, size: int, overfetch: int = 4,
     # Repeated rows of one loan share all sort keys, so dense_rank keeps each
     # loan whole and the cut stays a partial limit before the shuffle.  Each
     # root keeps at most ``cut`` distinct loans, hence copies.
-    candidates = _top(loans, order, cut, F.dense_rank).drop("rank").checkpoint()
+    candidates = top_per_group(loans, order, cut, F.dense_rank).drop("rank").checkpoint()
     bound = cut * roots
     copies = returned_copies(cat, candidates.select("target_copy").distinct(), bound)
     resolved = candidates.join(maybe_broadcast(copies, bound), "target_copy")
-    pool = _top(resolved, order, size, F.dense_rank).drop("rank")
+    pool = top_per_group(resolved, order, size, F.dense_rank).drop("rank")
     found = copies.select("target_copy", F.lit(True).alias("found"))
     short = (candidates.join(maybe_broadcast(found, bound), "target_copy", "left")
              .groupBy("root")
@@ -335,7 +335,7 @@ def returned_pool(cat: Catalog, loans: DataFrame, size: int, overfetch: int = 4,
     rest = join_copies(loans.join(short_roots, same, "left_semi"), returned_copies(cat),
                        how="inner")
     return (pool.join(short_roots, same, "left_anti")
-            .unionByName(_top(rest, order, size, F.dense_rank).drop("rank")))
+            .unionByName(top_per_group(rest, order, size, F.dense_rank).drop("rank")))
 
 
 def returned_from_pool(pool: DataFrame, spec: ListSpec, scope: Scope | None) -> DataFrame:
@@ -347,7 +347,7 @@ def returned_from_pool(pool: DataFrame, spec: ListSpec, scope: Scope | None) ->
         usable = F.col("usable")
     titles = pool.select("root", F.when(usable, F.col("record")).alias("record")).distinct()
     order = [F.desc_nulls_first("record")]
-    return _finish(_top(titles, order, spec.limit), [F.desc("record")], None)
+    return number_positions(top_per_group(titles, order, spec.limit), [F.desc("record")], None)
 
 
 # ----------------------------------------------------------------- new arrivals
@@ -400,7 +400,7 @@ def _pool_titles(cat: Catalog, specs: list[ListSpec], scope: Scope | None,
         pool, bound = copies, None
     else:
         order = [F.desc_nulls_first("day"), F.desc("id")]
-        pool = _top(copies, order, max(sizes), by=("kind", "root"))
+        pool = top_per_group(copies, order, max(sizes), by=("kind", "root"))
         pool = pool.where(F.col("rank") <= _lookup({s.key: s.pool_size for s in specs})).drop("rank")
         bound = sum(sizes) * (scope.roots if scope is not None else 1)
     call_numbers = _call_numbers(cat)
@@ -491,9 +491,9 @@ def new_arrivals_many(cat: Catalog, specs: list[ListSpec], scope: Scope | None =
         "kind", "root", F.col("title").alias("record")).distinct()
     dated = title_dates(cat, titles, bound, scope)
     order = [F.desc("last_added"), F.desc("record")]
-    ranked = _top(dated, order, max(s.limit for s in specs), by=("kind", "root"))
+    ranked = top_per_group(dated, order, max(s.limit for s in specs), by=("kind", "root"))
     ranked = ranked.where(F.col("rank") <= _lookup({s.key: s.limit for s in specs}))
-    return _finish(ranked, order, "last_added", by=("kind", "root"))
+    return number_positions(ranked, order, "last_added", by=("kind", "root"))
 
 
 def new_arrivals(cat: Catalog, spec: ListSpec, scope: Scope | None = None,
@@ -514,7 +514,7 @@ def new_arrivals_by_pool_date(cat: Catalog, spec: ListSpec, scope: Scope | None
               .agg(F.max("day").alias("last_added"))
               .where(F.col("last_added").isNotNull()))
     order = [F.desc("last_added"), F.desc_nulls_last("record")]
-    return _finish(_top(groups, order, spec.limit), order, "last_added")
+    return number_positions(top_per_group(groups, order, spec.limit), order, "last_added")
 
 
 def compute(cat: Catalog, spec: ListSpec, as_of: str, scope: Scope | None = None,

@@ -114,14 +114,14 @@ class Republisher:
         for spec in consortium + scoped:
             scope = self.scope if spec.scoped else None
             mine = pool.where(F.col("kind") == spec.key)
-            mine = L._top(mine, L.returned_order(), spec.pool_size, by=("kind", "root")).drop("rank")
+            mine = L.top_per_group(mine, L.returned_order(), spec.pool_size, by=("kind", "root")).drop("rank")
             parts.append(L.returned_from_pool(mine.drop("kind"), spec, scope)
                          .withColumn("kind", F.lit(spec.key))
                          .withColumn("checkouts", F.lit(None).cast("long")))
         self._store_and_publish("returned", reduce(DataFrame.unionByName, parts), batch_id)
 
     def _store_and_publish(self, family: str, ranked: DataFrame, batch_id: int) -> None:
-        SL._store(ranked.select(*RANKED_COLUMNS), self._lists_path(family), batch_id)
+        SL.store_batch(ranked.select(*RANKED_COLUMNS), self._lists_path(family), batch_id)
         self.publish()
 
     def start(self, loans: DataFrame, trigger: dict | None = None) -> list[StreamingQuery]:
@@ -147,7 +147,8 @@ class Republisher:
         """The newest stored lists of both families: ``(kind, root, record, position, checkouts)``."""
         parts = []
         for family in FAMILIES:
-            latest = SL._previous(self.spark, self._lists_path(family), 1 << 62)
+            latest = SL.latest_batch_before(self.spark, self._lists_path(family), 1 << 62,
+                                            RANKED_SCHEMA)
             if latest is not None:
                 parts.append(latest)
         if not parts:

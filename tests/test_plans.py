@@ -58,7 +58,7 @@ def test_returned_candidates_are_cut_before_any_exchange(spark, data_root, capsy
     from shelfrank.sources.catalog import load_catalog
     cat = load_catalog(spark, str(data_root / FOLDER))
     scope = all_units_scope(cat) if scoped else None
-    candidates = L._top(L.checked_in(cat.circulation, scope), L.returned_order(), 800,
+    candidates = L.top_per_group(L.checked_in(cat.circulation, scope), L.returned_order(), 800,
                         F.dense_rank)
     tree = _plan(candidates, capsys).split("\n\n")[0]
     lines = [line for line in tree.splitlines()[1:] if re.search(r"\w", line)]
