@@ -13,7 +13,8 @@ def spark():
     from shelfrank.session import build_session
     scratch = tempfile.mkdtemp(prefix="shelfrank-tests-")
     session = build_session("local[8]", app_name="shelfrank-tests", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": f"{scratch}/checkpoints"})
+                            extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
+                                   "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
