@@ -134,5 +134,5 @@ def title_added_date_in_scope(cat: Catalog, scope: Scope) -> DataFrame:
 
 def all_units_scope(cat: Catalog) -> Scope:
     """Every organisation unit as a scope root."""
-    from .scope import org_descendants
-    return Scope.of(org_descendants(cat.org_unit).select("root", "org_id"))
+    from .scope import unit_closure
+    return Scope.of(unit_closure(cat).select("root", "org_id"))

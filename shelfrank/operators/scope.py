@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..plans import specs as S
 from ..session import shared_dir
+from ..sources.catalog import Catalog
 
 # A broadcast side may hold at most this many rows.
 BROADCAST_ROWS = 2_000_000
@@ -98,7 +99,31 @@ def bucket_scope_units(managed: DataFrame, closure: DataFrame) -> DataFrame:
         F.broadcast(closure.select("root", "org_id")), "root").select("bucket", "root", "org_id")
 
 
-def scope_closure(org_unit: DataFrame, roots: DataFrame) -> DataFrame:
-    """Stored closure ``(root, org_id)`` for the distinct roots in ``roots.root``."""
-    wanted = roots.where(F.col("root").isNotNull()).select(F.col("root").alias("id")).distinct()
-    return org_descendants(org_unit, wanted).select("root", "org_id")
+# Closures of every unit, stored once per session and extract folder.
+_UNIT_CLOSURES: dict[tuple[str, str], DataFrame] = {}
+
+
+def unit_closure(cat: Catalog) -> DataFrame:
+    """``(root, org_id, depth)`` with every unit as a root, stored in the checkpoint folder.
+
+    The organisation tree is a small dimension that every scoped list needs,
+    so a session expands the tree of an extract folder once; catalogs built
+    from frames expand theirs each time.
+    """
+    if cat.source is None:
+        return org_descendants(cat.org_unit)
+    key = (cat.spark.sparkContext.applicationId, cat.source)
+    if key not in _UNIT_CLOSURES:
+        _UNIT_CLOSURES[key] = org_descendants(cat.org_unit)
+    return _UNIT_CLOSURES[key]
+
+
+def scope_closure(cat: Catalog, roots: DataFrame) -> DataFrame:
+    """Stored closure ``(root, org_id)`` for the distinct roots in ``roots.root``.
+
+    A root's rows do not depend on which other units are roots, so they are
+    taken from :func:`unit_closure`.
+    """
+    wanted = roots.where(F.col("root").isNotNull()).select("root").distinct()
+    return (unit_closure(cat).join(wanted, "root", "left_semi")
+            .select("root", "org_id").checkpoint())

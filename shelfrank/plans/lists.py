@@ -33,7 +33,7 @@ def output_columns(spec: S.ListSpec) -> list[str]:
 
 def scope_for(cat: Catalog, roots: DataFrame) -> L.Scope:
     """Closure of the non-NULL roots in ``roots.root``, with its size checked."""
-    return L.Scope.of(scope_closure(cat.org_unit, roots))
+    return L.Scope.of(scope_closure(cat, roots))
 
 
 def lists_for_roots(cat: Catalog, spec: S.ListSpec, as_of: str,

@@ -43,7 +43,7 @@ ITEM_COLUMNS = [f.name for f in SCHEMAS["bucket_item"].fields]
 
 def shared_scope(cat: Catalog, managed: DataFrame) -> L.Scope:
     """One closure for the roots of every scoped managed bucket."""
-    return L.Scope.of(scope_closure(cat.org_unit, managed.where(F.col("level") != "all")))
+    return L.Scope.of(scope_closure(cat, managed.where(F.col("level") != "all")))
 
 
 def restrict(scope: L.Scope, roots: DataFrame) -> L.Scope:

@@ -4,7 +4,7 @@ Each table is read from ``<source>/<name>.parquet`` (a file or a folder of
 part files).  The stored schema is checked against the expected one before
 anything is computed: a missing column or a column of another type stops the
 job, because a silently mistyped column would change list membership.
-Extra columns are allowed and ignored.
+Extra columns are allowed and ignored.  A session checks each path once.
 """
 
 from __future__ import annotations
@@ -79,10 +79,24 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+# Extracts whose stored schema a session has already checked: (application, path).
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read one extract, check its schema and return the expected columns."""
-    df = spark.read.parquet(table_path(source, name))
+    """Read one extract, check its schema and return the expected columns.
+
+    The stored schema is read (a small Spark job over the file footers) and
+    checked the first time a session reads a path; later reads in the same
+    session pass the expected schema and skip that job.
+    """
+    path = table_path(source, name)
+    key = (spark.sparkContext.applicationId, path)
+    if key in _CHECKED:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    df = spark.read.parquet(path)
     check_schema(name, df.schema)
+    _CHECKED.add(key)
     return df.select(*[f.name for f in SCHEMAS[name].fields])
 
 
