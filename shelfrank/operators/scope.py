@@ -107,10 +107,10 @@ def unit_closure(cat: Catalog) -> DataFrame:
     """``(root, org_id, depth)`` with every unit as a root, stored in the checkpoint folder.
 
     The organisation tree is a small dimension that every scoped list needs,
-    so a session expands the tree of an extract folder once; catalogs built
-    from frames expand theirs each time.
+    so a session expands the stored tree of an extract folder once; catalogs
+    built from frames, or given another tree, expand theirs each time.
     """
-    if cat.source is None:
+    if cat.source is None or "org_unit" in cat.replaced:
         return org_descendants(cat.org_unit)
     key = (cat.spark.sparkContext.applicationId, cat.source)
     if key not in _UNIT_CLOSURES:

@@ -107,6 +107,8 @@ class Catalog:
     spark: SparkSession
     source: str | None = None
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    # Tables given in place of the stored ones (see ``with_table``).
+    replaced: frozenset[str] = frozenset()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -121,7 +123,7 @@ class Catalog:
         """A catalog that uses ``df`` in place of the stored table ``name``."""
         tables = dict(self.tables)
         tables[name] = df
-        return replace(self, tables=tables)
+        return replace(self, tables=tables, replaced=self.replaced | {name})
 
 
 def load_catalog(spark: SparkSession, source: str) -> Catalog:

@@ -128,4 +128,4 @@ def load_catalog_jdbc(spark: SparkSession, source: JdbcSource) -> Catalog:
     The session zone is set to UTC so that local times compare as written.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return JdbcCatalog(spark, None, {}, source)
+    return JdbcCatalog(spark, None, {}, jdbc=source)

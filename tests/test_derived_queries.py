@@ -186,3 +186,13 @@ def test_lists_do_not_depend_on_partitioning_or_row_order(spark, cat, parts):
         want = sorted(list_for_buckets(cat, spec, AS_OF).collect())
         got = sorted(list_for_buckets(shuffled, spec, AS_OF).collect())
         assert got == want, spec.key
+
+
+def test_a_replaced_tree_is_expanded_afresh(spark, cat):
+    from shelfrank.operators.scope import unit_closure
+    stored = {(r.root, r.org_id) for r in unit_closure(cat).collect()}
+    # Made-up tree: every unit directly under unit 1.
+    flat = cat.org_unit.withColumn("parent_ou", F.when(F.col("id") != 1, F.lit(1)))
+    swapped = {(r.root, r.org_id) for r in unit_closure(cat.with_table("org_unit", flat)).collect()}
+    assert swapped != stored
+    assert (1, 1) in swapped and all(root in (1, org) for root, org in swapped)

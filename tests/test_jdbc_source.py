@@ -51,7 +51,7 @@ def test_conform_names_missing_columns(spark):
 def test_given_tables_are_used_without_reading(spark):
     source = JdbcSource("jdbc:postgresql://library-db/catalog", {"user": "reader"})
     org = spark.createDataFrame([], SCHEMAS["org_unit"])
-    cat = JdbcCatalog(spark, None, {"org_unit": org}, source)
+    cat = JdbcCatalog(spark, None, {"org_unit": org}, jdbc=source)
     assert cat.org_unit is org
     swapped = cat.with_table("usr", spark.createDataFrame([], SCHEMAS["usr"]))
     assert isinstance(swapped, JdbcCatalog) and swapped.jdbc == source
