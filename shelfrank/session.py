@@ -42,17 +42,18 @@ def build_session(master: str | None = None, app_name: str = "shelfrank",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables and stream checkpoints.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``.  Only a
-    local-mode session without that setting gets a fresh folder of its own.
+    It is the folder set with ``setCheckpointDir`` or named in
+    ``spark.checkpoint.dir``.  Only a local-mode session without either gets a
+    folder of its own, which it keeps.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if value:
-        return value.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    value = tempfile.mkdtemp(prefix="shelfrank-")
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    context = spark.sparkContext
+    value = (context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+             or context.getConf().get("spark.checkpoint.dir", None))
+    if value is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        value = tempfile.mkdtemp(prefix="shelfrank-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(value)
+        value = context.getCheckpointDir()
+    return value.rstrip("/")
