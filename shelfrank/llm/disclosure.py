@@ -113,22 +113,27 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     frequency is the number of documents of the corpus that hold it.
     """
     contexts = saved(_contexts(found))
-    pairs = contexts.groupBy("entity", "term").agg(
-        F.count_distinct("place").alias("places"), F.count_distinct("doc_id").alias("together"))
-    pairs = saved(pairs.where(F.col("places") >= SUPPORT))
+    total = docs.count()
+    documents = F.count_distinct("doc_id")
+    entities = contexts.groupBy("entity").agg((F.log2(F.lit(float(total))) - F.log2(documents)).alias("bits"))
+    pairs = contexts.groupBy("entity", "term").agg(F.count_distinct("place").alias("places"), documents.alias("together"))
+
+    def share(holding: str) -> Column:
+        """log2(P(entity | term) / P(entity)) as a share of -log2(P(entity))."""
+        return 1 + F.log2(F.least(F.col("together") / F.col(holding), F.lit(1.0))) / F.col("bits")
+
+    # A word is in at least the documents that hold it near any identifier: most need no further count.
+    near = contexts.groupBy("term").agg(documents.alias("near"))
+    pairs = saved(pairs.where(F.col("places") >= SUPPORT).join(near, "term").join(entities, "entity")
+                  .where((F.col("bits") > 0) & (share("near") >= GENERALISE)))
     wanted = pairs.select("term").distinct()
     words = docs.select(F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
     if wanted.count() <= BROADCAST_ROWS:
         words = words.join(F.broadcast(wanted), "term", "left_semi")
     counts = words.groupBy("term").agg(F.count("*").alias("holding"))
-    total = docs.count()
-    entities = contexts.groupBy("entity").agg(F.count_distinct("doc_id").alias("documents"))
-    # log2(P(entity | term) / P(entity)) as a share of -log2(P(entity))
-    known = F.log2(F.lit(float(total)) / F.col("documents"))
-    share = 1 + F.log2(F.least(F.col("together") / F.col("holding"), F.lit(1.0))) / known
-    strong = (pairs.join(counts, "term").join(entities, "entity").where(known > 0)
-              .select("entity", "term", share.alias("share")).where(F.col("share") >= GENERALISE))
+    strong = (pairs.join(counts, "term").select("entity", "term", share("holding").alias("share"))
+              .where(F.col("share") >= GENERALISE))
     return (contexts.join(_sized(saved(strong)), ["entity", "term"])
             .groupBy("doc_id", "term").agg(F.max("share").alias("share")))
 

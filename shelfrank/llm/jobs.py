@@ -12,8 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shelfrank.llm.decontaminate import benchmark_overlap
 from shelfrank.llm.disclosure import KINDS, personal_data
+from shelfrank.llm.language import LanguageModel, identify
+from shelfrank.llm.licenses import license_notices
 from shelfrank.llm.packing import pack
+from shelfrank.llm.passages import repeated_passages
+from shelfrank.llm.quality import passes, rule_ledger
 from shelfrank.llm.simhash import near_duplicate_groups
+from shelfrank.llm.substrings import drop_repeated_strings
 from shelfrank.llm.toxicity import ToxicityModel
 
 
@@ -26,6 +31,13 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """The measurements, failed rules and verdict of each document."""
+    ledger = rule_ledger(read(spark, source, "documents"))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~passes("base")).alias("base_failed"), passes("v1").alias("kept"), "failed")
+
+
 def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     """Personal data in each document: counts by kind, and where each piece starts and ends."""
     found = personal_data(read(spark, source, "documents"))
@@ -65,3 +77,30 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 def packed_batches(spark: SparkSession, source: str) -> DataFrame:
     """The batch and slot of each document when documents of similar length are padded together."""
     return pack(read(spark, source, "documents"))
+
+
+def license_scan(spark: SparkSession, source: str) -> DataFrame:
+    """The license phrases and templates in each document."""
+    found = license_notices(read(spark, source, "documents"))
+    return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
+def languages(spark: SparkSession, source: str) -> DataFrame:
+    """The language of each document, by classifiers fitted on the documents that are not held out."""
+    docs = read(spark, source, "documents")
+    model = LanguageModel(docs.where(~held_out()))
+    found = identify(docs, model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def repeated_strings(spark: SparkSession, source: str) -> DataFrame:
+    """The bytes of each document that repeat 50 bytes of an earlier one, and a digest of the rest."""
+    found = drop_repeated_strings(read(spark, source, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, x: total + x.stop - x.start)
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def passages(spark: SparkSession, source: str) -> DataFrame:
+    """Passages of 50 words or more that nearly repeat another document's."""
+    return repeated_passages(read(spark, source, "documents"))
