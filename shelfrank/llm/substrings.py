@@ -10,8 +10,8 @@ positions is sorted:
   buckets apart, spilling to disk where one is long.
 * Long ties in a bucket are resolved by the rank (a hash) of the sample's whole
   surroundings: equal surroundings need no further comparison.
-* Only samples that begin alike in different surroundings are compared string
-  by string.
+* Only samples that begin alike in different surroundings, and go on or come
+  alike for some way, are compared string by string.
 """
 
 from __future__ import annotations
@@ -21,13 +21,17 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from shelfrank.llm.text import utf8
+from shelfrank.llm.text import saved, utf8
 
 LENGTH = 50
 #: Bytes by which sampled suffixes are put into buckets.
 HEAD = 16
 _CHUNK = 1 << 20
 _PLACE = np.uint64(0xFFFFFFFF)
+#: Bits for a run's count and for a row's mark; the other 33 hold its start.
+_COUNT, _MARK = 10, 20
+#: Bits of the head's hash, and of each side's, which fill the last bits of the rank.
+_HASH, _SIDE = 48, 12
 
 
 def _heads(text: bytes) -> np.ndarray:
@@ -41,15 +45,24 @@ def _heads(text: bytes) -> np.ndarray:
     return mixed * np.uint64(0x94D049BB133111EB)
 
 
-def cover_sample(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, count, head) of the runs of strings that share a sampled position.
+def _side(words: np.ndarray, at: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """A short hash, never 0, of the 16 bytes from each position; 0 where they are not inside the run."""
+    at = np.where(inside, at, 0)
+    mixed = (words[at] * np.uint64(0x9E3779B97F4A7C15) ^ words[at + 8]) * np.uint64(0xBF58476D1CE4E5B9)
+    return np.where(inside, mixed >> np.uint64(64 - _SIDE) | np.uint64(1), np.uint64(0))
+
+
+def cover_sample(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(start, count, head, sides) of the runs of strings that share a sampled position.
 
     A run is the strings starting at start, start + 1, ..., ``count`` of them.
     The sampled position of a string is where the head's hash is smallest.
+    ``sides`` hashes the bytes just before and just after the head.
     """
     found = []
     for at in range(0, len(text) - length + 1, _CHUNK):
-        heads = _heads(text[at:at + _CHUNK + length - 1])
+        part = text[at:at + _CHUNK + length - 1]
+        heads = _heads(part)
         least = (heads & ~_PLACE) | np.arange(len(heads), dtype=np.uint64)
         window, size = length - HEAD + 1, 1
         while size < window:
@@ -58,7 +71,12 @@ def cover_sample(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.n
             size += step
         place = (least & _PLACE).astype(np.int64)
         start = np.concatenate([[0], np.flatnonzero(np.diff(place)) + 1])
-        found.append((start + at, np.diff(start, append=len(place)), heads[place[start]].view(np.int64)))
+        count, sample = np.diff(start, append=len(place)), place[start]
+        words = np.ndarray((len(part) - 7,), "<u8", part, strides=(1,))
+        before = _side(words, sample - 16, sample - start >= 16)
+        after = _side(words, sample + HEAD, start + count - 1 + length - sample - HEAD >= 16)
+        found.append((start + at, count, (heads[sample] >> np.uint64(64 - _HASH)).view(np.int64),
+                      before << np.uint64(_SIDE) | after))
     return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
@@ -82,10 +100,10 @@ def _samples(text: Column, length: int) -> Column:
             if len(value) < length:
                 rows.append([])
                 continue
-            start, count, head = cover_sample(value, length)
+            start, count, head, sides = cover_sample(value, length)
             ends = (start + count + length - 1).tolist()
             ranks = [xxhash.xxh64_intdigest(value[a:b]) for a, b in zip(start.tolist(), ends, strict=True)]
-            rows.append([start, count, head, np.array(ranks, np.uint64).view(np.int64)])
+            rows.append([start, count, head, (np.array(ranks, np.uint64) << np.uint64(2 * _SIDE) | sides).view(np.int64)])
         return _listed(rows, _RUN)
 
     return of(text)
@@ -141,29 +159,50 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     holds the other bytes, ``removed`` the ranges gone.  Texts are UTF-8, a null
     text is empty.  Rows with the same doc_id do not count against each other,
     and a row without one neither loses bytes nor makes others lose any.
-    Strings are compared by 64-bit hashes.  ``length`` is at least 24.
+    Strings are compared by 64-bit hashes.  ``length`` is from 50 to 1000.
     """
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    # Rows that share a doc_id are told apart by a few bits of their text's hash.
+    rows = docs.select("doc_id", "text", F.xxhash64("text").bitwiseAND(F.lit((1 << _MARK) - 1)).alias("mark"))
+    row = ["doc_id", "mark"]
     named = rows.where("doc_id is not null")
-    samples = named.select("doc_id", "row_key", F.explode(_samples(F.col("text"), length)).alias("run"))
-    samples = samples.select("doc_id", "row_key", "run.*")
+    samples = named.select(*row, F.explode(_samples(F.col("text"), length)).alias("run"))
+    # These are by far the most rows that move, so they are packed and need one shuffle and one sort.
+    place = F.expr(f"shiftleft(run.start, {_COUNT + _MARK}) | shiftleft(run.count, {_MARK}) | mark")
+    samples = samples.select("doc_id", place.alias("place"), "run.head", "run.rank")
+    samples = samples.repartition("head").sortWithinPartitions("head", "rank")
 
     bucket, tie = Window.partitionBy("head"), Window.partitionBy("head", "rank")
-    sorted_ = samples.withColumn("first", F.min("doc_id").over(tie)).select(
-        "*", F.min("first").over(bucket).alias("low"), F.max("doc_id").over(bucket).alias("high"),
-        (F.min("rank").over(bucket) != F.max("rank").over(bucket)).alias("mixed"))
+    buckets = samples.select(
+        "*", F.min("doc_id").over(bucket).alias("low"), F.max("doc_id").over(bucket).alias("high"),
+        (F.min("rank").over(bucket) != F.max("rank").over(bucket)).alias("mixed")).where("low < high")
+    buckets = buckets.withColumn("first", F.min("doc_id").over(tie))
     whole = F.col("doc_id") > F.col("first")
+
+    def shared(side: str) -> Column:
+        """Whether other surroundings have the same bytes on this side of the head.
+
+        A common string reaches 17 bytes or more past the head on one side.
+        """
+        alike = Window.partitionBy("head", side)
+        return (F.col(side) != 0) & (F.min("rank").over(alike) != F.max("rank").over(alike))
+
+    sides = {"before": F.expr(f"shiftright(rank, {_SIDE}) & {(1 << _SIDE) - 1}L"),
+             "after": F.expr(f"rank & {(1 << _SIDE) - 1}L")}
     # Of equal surroundings the earliest stands for all when strings are compared.
-    runs = (sorted_.where(whole | (F.col("mixed") & (F.col("low") < F.col("high"))))
-            .groupBy("row_key").agg(F.collect_list(F.struct("start", "count", whole.alias("whole"))).alias("runs")))
-    found = rows.join(runs, "row_key")
-    gone = found.select("row_key", F.explode(F.filter("runs", lambda run: run.whole)).alias("run")).select(
-        "row_key", "run.start", "run.count")
-    strings = found.select("doc_id", "row_key", F.explode(_strings(
-        F.col("text"), F.filter("runs", lambda run: ~run.whole), length)).alias("at")).select("doc_id", "row_key", "at.*")
+    compared = buckets.withColumns(sides).withColumn("compared", shared("before") | shared("after"))
+    runs = compared.where(whole | F.col("mixed") & F.col("compared")).select(
+        "doc_id", F.expr(f"place & {(1 << _MARK) - 1}L").alias("mark"), F.struct(
+            F.expr(f"shiftright(place, {_COUNT + _MARK})").alias("start"),
+            F.expr(f"shiftright(place, {_MARK}) & {(1 << _COUNT) - 1}L").alias("count"), whole.alias("whole")).alias("run"))
+    runs = saved(runs.groupBy(*row).agg(F.collect_list("run").alias("runs")))
+
+    strings = rows.join(runs, row).select(*row, F.explode(_strings(
+        F.col("text"), F.filter("runs", lambda run: ~run.whole), length)).alias("at")).select(*row, "at.*")
     strings = strings.withColumn("first", F.min("doc_id").over(Window.partitionBy("string"))).where("doc_id > first")
-    gone = gone.union(strings.select("row_key", "start", F.lit(1).cast("bigint")))
-    gone = gone.groupBy("row_key").agg(F.collect_list(F.struct("start", "count")).alias("gone"))
-    result = rows.join(gone, "row_key", "left").select(
-        "doc_id", _without(F.col("text"), F.col("gone"), length).alias("result"))
+    strings = saved(strings.groupBy(*row).agg(F.collect_list(
+        F.struct("start", F.lit(1).cast("bigint").alias("count"), F.lit(True).alias("whole"))).alias("strings")))
+    none = F.array().cast("array<struct<start:bigint,count:bigint,whole:boolean>>")
+    gone = F.concat(F.coalesce(F.filter("runs", lambda run: run.whole), none), F.coalesce("strings", none))
+    result = rows.join(runs, row, "left").join(strings, row, "left").select(
+        "doc_id", _without(F.col("text"), gone, length).alias("result"))
     return result.select("doc_id", "result.*")
