@@ -13,6 +13,8 @@ LOWER = bytes(b + 32 if b in _UPPER else b for b in range(256))
 #: The same, with every ASCII character that is not a letter or digit turned into a space.
 LOWER_ALNUM = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in LOWER)
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def space_words(text: bytes) -> list[bytes]:
     """Lower-cased words between ASCII white space."""
@@ -38,6 +40,16 @@ def free_name(frame: DataFrame, wanted: str) -> str:
 
 
 def saved(frame: DataFrame) -> DataFrame:
-    """The frame written to the shared checkpoint folder, without its lineage."""
-    shared_dir(frame.sparkSession)  # sets the folder where the session has none
-    return frame.checkpoint()
+    """The frame written to the shared checkpoint folder, without its lineage.
+
+    The shuffle files it took are dropped at once rather than when the driver
+    next collects garbage, so that steps do not add up on the executors' disks.
+    """
+    spark = frame.sparkSession
+    shared_dir(spark)  # sets the folder where the session has none
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        return frame.select("*").checkpoint()  # a new frame, which takes the setting
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
