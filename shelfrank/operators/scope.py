@@ -1,8 +1,8 @@
 """Organisation tree, managed buckets and the scope of each bucket.
 
 A scoped list covers a root unit and every unit below it.  The tree is small
-(one row per library unit) but its closure is computed breadth-first with
-joins, so any depth and even a cyclic ``parent_ou`` chain terminate.  The
+(one row per library unit) but its closure is computed with joins, so any depth
+and even a cyclic ``parent_ou`` chain terminate.  The
 closure is the only table broadcast into the fact joins, and only after its
 row count has been checked.
 """
@@ -10,7 +10,6 @@ row count has been checked.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,39 +33,36 @@ def maybe_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
     return df
 
 
-def org_descendants(org_unit: DataFrame, roots: DataFrame | None = None,
-                    max_depth: int = 64) -> DataFrame:
+def org_descendants(org_unit: DataFrame) -> DataFrame:
     """Every unit paired with itself and each unit below it: ``(root, org_id, depth)``.
 
-    ``roots`` (a frame with an ``id`` column) limits the roots expanded.
     Each pair appears once, at its smallest depth.  A unit whose parent does
-    not exist still heads its own subtree.  The walk stops when a level is
-    empty; a cyclic ``parent_ou`` chain is cut after ``max_depth`` levels and
-    its pairs keep their first depth.
+    not exist still heads its own subtree.  Joining the pairs with themselves
+    doubles their reach, so a tree of any depth takes a few steps, and links
+    that form a cycle end the walk when they add no new pair.
     """
     shared_dir(org_unit.sparkSession)
     units = org_unit.select(F.col("id").cast("int").alias("id"),
                             F.col("parent_ou").cast("int").alias("parent_ou"))
-    start = units if roots is None else units.join(roots.select("id").distinct(), "id", "left_semi")
-    level = start.select(F.col("id").alias("root"), F.col("id").alias("org_id"),
-                         F.lit(0).alias("depth")).cache()
-    # Child links of the tree: a dimension table, broadcast by the planner when small.
-    edges = units.where(F.col("parent_ou").isNotNull()).select(
-        F.col("parent_ou").alias("org_id"), F.col("id").alias("child"))
-    levels = [level]
-    for depth in range(1, max_depth + 1):
-        level = (level.join(edges, "org_id")
-                 .select("root", F.col("child").alias("org_id"), F.lit(depth).alias("depth"))
-                 .cache())
-        if level.isEmpty():
-            break
-        levels.append(level)
-    walked = reduce(DataFrame.unionByName, levels)
-    # Materialise the result in the shared checkpoint folder to cut the lineage.
-    result = walked.groupBy("root", "org_id").agg(F.min("depth").alias("depth")).checkpoint()
-    for part in levels:
-        part.unpersist()
-    return result
+    own = units.select(F.col("id").alias("root"), F.col("id").alias("org_id"), F.lit(0).alias("depth"))
+    links = (units.join(units.select(F.col("id").alias("parent_ou")).distinct(), "parent_ou")
+             .select(F.col("parent_ou").alias("root"), F.col("id").alias("org_id"),
+                     F.lit(1).alias("depth")))
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        # Stored in the shared checkpoint folder, so that plans do not nest.
+        return pairs.groupBy("root", "org_id").agg(F.min("depth").alias("depth")).checkpoint()
+
+    pairs = nearest(own.union(links))
+    found = pairs.count()
+    while True:
+        further = pairs.select(F.col("root").alias("org_id"), F.col("org_id").alias("below"),
+                               F.col("depth").alias("more")).where("more > 0")
+        pairs = nearest(pairs.union(pairs.where("depth > 0").join(further, "org_id").select(
+            "root", F.col("below").alias("org_id"), (F.col("depth") + F.col("more")).alias("depth"))))
+        before, found = found, pairs.count()
+        if found == before:
+            return pairs
 
 
 def managed_buckets(bucket: DataFrame, usr: DataFrame, org_unit: DataFrame,
@@ -99,23 +95,11 @@ def bucket_scope_units(managed: DataFrame, closure: DataFrame) -> DataFrame:
         F.broadcast(closure.select("root", "org_id")), "root").select("bucket", "root", "org_id")
 
 
-# Closures of every unit, stored once per session and extract folder.
-_UNIT_CLOSURES: dict[tuple[str, str], DataFrame] = {}
-
-
 def unit_closure(cat: Catalog) -> DataFrame:
-    """``(root, org_id, depth)`` with every unit as a root, stored in the checkpoint folder.
-
-    The organisation tree is a small dimension that every scoped list needs,
-    so a session expands the stored tree of an extract folder once; catalogs
-    built from frames, or given another tree, expand theirs each time.
-    """
-    if cat.source is None or "org_unit" in cat.replaced:
-        return org_descendants(cat.org_unit)
-    key = (cat.spark.sparkContext.applicationId, cat.source)
-    if key not in _UNIT_CLOSURES:
-        _UNIT_CLOSURES[key] = org_descendants(cat.org_unit)
-    return _UNIT_CLOSURES[key]
+    """``(root, org_id, depth)`` with every unit as a root, expanded once for each catalog object."""
+    if cat.closure is None:
+        cat.closure = org_descendants(cat.org_unit)
+    return cat.closure
 
 
 def scope_closure(cat: Catalog, roots: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +40,10 @@ PASS_THREADS = 4
 
 FRESH_COLUMNS = ["bucket", "description", "record", "position", "last_added", "checkouts"]
 ITEM_COLUMNS = [f.name for f in SCHEMAS["bucket_item"].fields]
+ITEM_SCHEMA = T.StructType([*SCHEMAS["bucket_item"].fields, T.StructField("version", T.StringType())])
+LOG_SCHEMA = T.StructType([T.StructField("version", T.StringType()), T.StructField("as_of", T.StringType()),
+                           T.StructField("replaces", T.StringType()),
+                           T.StructField("committed_at", T.TimestampType())])
 
 
 def shared_scope(cat: Catalog, managed: DataFrame) -> L.Scope:
@@ -175,18 +180,23 @@ def _report_path(target: str) -> str:
     return f"{target.rstrip('/')}/refresh_report"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """A stored table, or None before its first write began.
+
+    The schema is given, so a folder in which a write stopped before any file
+    was complete reads as empty.
+    """
     try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # an absent folder: nothing written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
 def committed_version(spark: SparkSession, target: str) -> str | None:
     """The newest version whose write finished, from the refresh log."""
-    log = _read_or_none(spark, _log_path(target))
+    log = _read_or_none(spark, _log_path(target), LOG_SCHEMA)
     if log is None:
         return None
     row = log.orderBy(F.desc("committed_at"), F.desc("version")).select("version").first()
@@ -195,25 +205,29 @@ def committed_version(spark: SparkSession, target: str) -> str | None:
 
 def unfinished_versions(spark: SparkSession, target: str) -> list[str]:
     """Versions with data files but no log entry: runs that stopped part-way."""
-    items = _read_or_none(spark, _items_path(target))
+    items = _read_or_none(spark, _items_path(target), ITEM_SCHEMA)
     if items is None:
         return []
-    log = _read_or_none(spark, _log_path(target))
+    log = _read_or_none(spark, _log_path(target), LOG_SCHEMA)
     written = items.select("version").distinct()
     if log is not None:
         written = written.join(log.select("version"), "version", "left_anti")
     return sorted(r[0] for r in written.collect())
 
 
-def current_items(spark: SparkSession, target: str, initial: DataFrame) -> DataFrame:
-    """The members in force: the newest committed version, else ``initial``."""
-    version = committed_version(spark, target)
+def items_of(spark: SparkSession, target: str, version: str | None, initial: DataFrame) -> DataFrame:
+    """The members of a version, or ``initial`` before the first one."""
     if version is None:
         return initial.select(*ITEM_COLUMNS)
-    stored = spark.read.parquet(_items_path(target))
+    stored = spark.read.schema(ITEM_SCHEMA).parquet(_items_path(target))
     return stored.where(F.col("version") == version).select(*ITEM_COLUMNS)
 
 
+def current_items(spark: SparkSession, target: str, initial: DataFrame) -> DataFrame:
+    """The members in force: the newest committed version, else ``initial``."""
+    return items_of(spark, target, committed_version(spark, target), initial)
+
+
 def refresh(cat: Catalog, target: str, as_of: str,
             specs: tuple[S.ListSpec, ...] = S.NIGHTLY) -> tuple[DataFrame, DataFrame]:
     """Refresh the managed lists into ``target``; returns ``(bucket_item, report)``.
@@ -233,10 +247,12 @@ def publish(cat: Catalog, target: str, managed: DataFrame, fresh: DataFrame,
     ``fresh`` holds materialised ``(bucket, description, record, position, ...)``
     rows for buckets of ``managed``; the members in force before are the
     newest committed version under ``target``, else ``cat.bucket_item``.
-    Returns the written ``(bucket_item, report)``.
+    When another run commits a version meanwhile, the lists are put into that
+    one instead.  Returns the written ``(bucket_item, report)``.
     """
     spark = cat.spark
-    current = current_items(spark, target, cat.bucket_item)
+    base = committed_version(spark, target)
+    current = items_of(spark, target, base, cat.bucket_item)
     # Versions written by runs that stopped before their log entry are never
     # read; this run redoes their work and records that it replaced them.
     abandoned = ",".join(unfinished_versions(spark, target))
@@ -247,6 +263,8 @@ def publish(cat: Catalog, target: str, managed: DataFrame, fresh: DataFrame,
     report = refresh_report(managed, fresh)
     (report.withColumn("version", F.lit(version))
      .write.mode("append").partitionBy("version").parquet(_report_path(target)))
+    if committed_version(spark, target) != base:
+        return publish(cat, target, managed, fresh, as_of)
     log = spark.createDataFrame([(version, as_of, abandoned)],
                                 "version string, as_of string, replaces string").withColumn(
         "committed_at", F.current_timestamp())

@@ -79,24 +79,10 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
-# Extracts whose stored schema a session has already checked: (application, path).
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read one extract, check its schema and return the expected columns.
-
-    The stored schema is read (a small Spark job over the file footers) and
-    checked the first time a session reads a path; later reads in the same
-    session pass the expected schema and skip that job.
-    """
-    path = table_path(source, name)
-    key = (spark.sparkContext.applicationId, path)
-    if key in _CHECKED:
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    df = spark.read.parquet(path)
+    """Read one extract, check its stored schema and return the expected columns."""
+    df = spark.read.parquet(table_path(source, name))
     check_schema(name, df.schema)
-    _CHECKED.add(key)
     return df.select(*[f.name for f in SCHEMAS[name].fields])
 
 
@@ -107,8 +93,8 @@ class Catalog:
     spark: SparkSession
     source: str | None = None
     tables: dict[str, DataFrame] = field(default_factory=dict)
-    # Tables given in place of the stored ones (see ``with_table``).
-    replaced: frozenset[str] = frozenset()
+    # The expanded organisation tree, once something has asked for it.
+    closure: DataFrame | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -123,7 +109,7 @@ class Catalog:
         """A catalog that uses ``df`` in place of the stored table ``name``."""
         tables = dict(self.tables)
         tables[name] = df
-        return replace(self, tables=tables, replaced=self.replaced | {name})
+        return replace(self, tables=tables, closure=None if name == "org_unit" else self.closure)
 
 
 def load_catalog(spark: SparkSession, source: str) -> Catalog:
