@@ -8,6 +8,8 @@ Everything here is DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 SPACE = " \t\n\x0b\f\r"
@@ -41,12 +43,44 @@ def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value worked out once however often the body uses it.
+
+    A column of its own would not do: the optimizer may write its expression
+    into the functions that run for each element of an array.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def _windows(words: Column, bits: Column) -> Column:
     """For each three words in a row, a hash with the place of the first in its lowest ``bits`` bits."""
-    place = _bit(bits) - 1
     starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.transform(starts, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
-                       .bitwiseAND(F.bitwise_not(place)).bitwiseOR(at.cast("bigint")))
+    return _let(_bit(bits) - 1, lambda place: F.transform(
+        starts, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
+        .bitwiseAND(F.bitwise_not(place)).bitwiseOR(at.cast("bigint"))))
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many words are in windows of three that occur twice or more."""
+    def covered(starts: Column) -> Column:
+        # Each window covers three words, or as many as there are before the next one.
+        none = F.lit(0).cast("bigint")
+        return F.aggregate(
+            starts, F.struct(none.alias("words"), none.alias("stop")),
+            lambda sofar, start: F.struct(
+                (sofar.words + start + 3 - F.greatest(start, sofar.stop)).alias("words"), (start + 3).alias("stop")),
+            lambda end: end.words)
+
+    def repeated(hashes: Column, bits: Column) -> Column:
+        def same(one: Column, other: Column) -> Column:
+            return F.coalesce(F.call_function("shiftright", one, bits) == F.call_function("shiftright", other, bits),
+                              F.lit(False))
+
+        found = F.filter(hashes, lambda x, at: same(x, F.get(hashes, at + 1)) | same(x, F.get(hashes, at - 1)))
+        return F.sort_array(F.transform(found, lambda x: x.bitwiseAND(_bit(bits) - 1)))
+
+    return _let(F.length(F.bin(F.size(words).cast("bigint"))), lambda bits: covered(
+        _let(F.sort_array(_windows(words, bits)), lambda hashes: repeated(hashes, bits))))
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -56,35 +90,16 @@ def measure(docs: DataFrame) -> DataFrame:
     more.  Windows are compared by a hash of 64 bits less those that number the
     text's words, sorted so that equal ones meet.
     """
-    text, words = F.col("text"), F.col("words")
+    text = F.col("text")
     frame = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    frame = frame.withColumn("words", F.array_remove(F.split("text", _SPACES), ""))
-    frame = frame.withColumn("bits", F.length(F.bin(F.size("words").cast("bigint"))))
-    frame = frame.withColumn("windows", F.sort_array(_windows(words, F.col("bits"))))
-
-    hashes, bits = F.col("windows"), F.col("bits")
-
-    def same(one: Column, other: Column) -> Column:
-        return F.coalesce(F.call_function("shiftright", one, bits) == F.call_function("shiftright", other, bits), F.lit(False))
-
-    repeated = F.filter(hashes, lambda x, at: same(x, F.get(hashes, at + 1)) | same(x, F.get(hashes, at - 1)))
-    frame = frame.withColumn("repeated", repeated)
-    starts = F.sort_array(F.transform("repeated", lambda x: x.bitwiseAND(_bit(bits) - 1)))
-    frame = frame.withColumn("starts", starts)
-    # Each window covers three words, or as many as there are before the next one.
-    covered = F.aggregate(
-        "starts", F.struct(F.lit(0).cast("bigint").alias("words"), F.lit(0).cast("bigint").alias("stop")),
-        lambda sofar, start: F.struct(
-            (sofar.words + start + 3 - F.greatest(start, sofar.stop)).alias("words"), (start + 3).alias("stop")),
-        lambda end: end.words)
-    lines = F.filter(F.split("text", "\n"), lambda line: F.translate(line, SPACE, "") != "")
-    frame = frame.withColumn("lines", lines)
-    return frame.select(
-        "doc_id", F.size("words").cast("bigint").alias("n_words"),
-        F.length(F.translate(text, SPACE, "")).cast("bigint").alias("word_chars"),
-        _count(text, "#*$%&|<>").alias("n_symbols"), F.size("lines").cast("bigint").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        covered.alias("n_repeat_words"), _count(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_capitals"),
+    words = _let(F.array_remove(F.split(text, _SPACES), ""), lambda words: F.struct(
+        F.size(words).cast("bigint").alias("n_words"), _repeated_words(words).alias("n_repeat_words")))
+    lines = _let(F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACE, "") != ""), lambda lines: F.struct(
+        F.size(lines).cast("bigint").alias("n_lines"),
+        (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines")))
+    return frame.select("doc_id", "text", words.alias("by_word"), lines.alias("by_line")).select(
+        "doc_id", "by_word.*", "by_line.*", F.length(F.translate(text, SPACE, "")).cast("bigint").alias("word_chars"),
+        _count(text, "#*$%&|<>").alias("n_symbols"), _count(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_capitals"),
         _count(text, ".!?").alias("n_stops"))
 
 
