@@ -1,20 +1,16 @@
 """Approximate loan counts with a guaranteed error bound, for very long histories.
 
-Counts come from a Misra-Gries summary with ``k`` counters, built the way
-mergeable summaries are: every partition summarises its own loans (exact
-counts, then all counters lowered by the (k+1)-th largest, keeping only
-positive ones), Spark sums the partition summaries per title, and one final
-lowering by the (k+1)-th largest sum keeps at most ``k`` titles.  Every
-estimate lies in ``[c - N/(k+1), c]`` for a title with exact count ``c`` among
-``N`` loans, and a partition never sends more than ``k`` rows to the shuffle,
-however many titles it saw.
+Counts come from Spark's ``approx_top_k`` summary: every task sums up its own
+loans in a table of bounded size and Spark merges the tables, so no shuffle grows
+with the number of titles.  A summary that tracks ``m`` titles misjudges a
+title by at most ``3.5 * N / m`` among ``N`` loans, and misses no title with
+more loans than that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,49 +20,21 @@ from ..sources.catalog import Catalog
 from .lists import borrowed_loans, null_root
 from .lookups import copy_records, resolve_copies
 
-# Stand-in key for the no-title group inside the summaries (real records are above 0).
+# Stand-in for loans without a title inside the summaries (real records are above 0).
 NO_TITLE = 0
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    threshold = counts.nlargest(k + 1).iloc[-1]
-    lowered = counts - threshold
-    return lowered[lowered > 0]
+def frequent_titles(loans: DataFrame, error: float) -> DataFrame:
+    """``(record, estimate)``, estimates within ``error`` of all ``loans`` (a ``record`` column).
 
-
-def partition_summaries(keys: DataFrame, k: int) -> DataFrame:
-    """``(key, n)`` Misra-Gries counters of each partition of a one-column frame."""
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            part = batch["key"].value_counts()
-            counts = counts.add(part, fill_value=0).astype("int64")
-            if len(counts) > 4 * k:
-                counts = _reduce(counts, k)
-        counts = _reduce(counts, k)
-        yield pd.DataFrame({"key": counts.index.astype("int64"), "n": counts.values.astype("int64")})
-
-    return keys.select(F.col("key").cast("long")).mapInPandas(summarise, "key long, n long")
-
-
-def heavy_hitters(keys: DataFrame, k: int) -> DataFrame:
-    """``(key, estimate)`` for at most ``k`` keys; estimates undercount by at most N/(k+1)."""
-    merged = partition_summaries(keys, k).groupBy("key").agg(F.sum("n").alias("n"))
-    top = merged.select("n").orderBy(F.desc("n")).limit(k + 1).agg(
-        F.count(F.lit(1)).alias("kept"), F.min("n").alias("low")).first()
-    threshold = top["low"] if top["kept"] == k + 1 else 0
-    return (merged.select("key", (F.col("n") - F.lit(threshold)).alias("estimate"))
-            .where(F.col("estimate") > 0))
-
-
-def _key(record: str = "record"):
-    return F.coalesce(F.col(record), F.lit(NO_TITLE)).alias("key")
-
-
-def _record(key: str = "key"):
-    return F.when(F.col(key) != NO_TITLE, F.col(key)).alias("record")
+    Every title above that share of the loans is in the result; loans without a title
+    count as one title, NULL.
+    """
+    tracked = ceil(4 / error)
+    top = loans.select(F.coalesce("record", F.lit(NO_TITLE)).cast("long").alias("record")).agg(
+        F.call_function("approx_top_k", F.col("record"), F.lit(tracked), F.lit(tracked)).alias("top"))
+    return (top.select(F.inline("top").alias("record", "estimate"))
+            .select(F.when(F.col("record") != NO_TITLE, F.col("record")).alias("record"), "estimate"))
 
 
 def approx_most_borrowed(cat: Catalog, spec: ListSpec, as_of: str,
@@ -75,10 +43,8 @@ def approx_most_borrowed(cat: Catalog, spec: ListSpec, as_of: str,
 
     ``error`` bounds each estimate's error as a share of all qualifying loans.
     """
-    k = int(1 / error) * 2
-    loans = borrowed_loans(cat, spec, as_of).select(_key())
-    counts = heavy_hitters(loans, k).select(_record(), F.col("estimate").alias("checkouts"))
-    ranked = (counts.where(F.col("record").isNotNull())
+    counts = frequent_titles(borrowed_loans(cat, spec, as_of), error)
+    ranked = (counts.where(F.col("record").isNotNull()).withColumnRenamed("estimate", "checkouts")
               .orderBy(F.desc("checkouts"), F.desc("record")).limit(spec.limit))
     w = Window.orderBy(F.desc("checkouts"), F.desc("record"))
     return ranked.select(null_root().alias("root"), "record",
@@ -87,8 +53,7 @@ def approx_most_borrowed(cat: Catalog, spec: ListSpec, as_of: str,
 
 def approx_loans_per_title(cat: Catalog, as_of: str, error: float = 1 / 10000) -> DataFrame:
     """``(record, loans_90d)`` estimates for every title above ``error`` of all loans."""
-    k = int(1 / error)
     loans = (cat.circulation.where(F.col("xact_start") > P.window_start(as_of, 90))
              .select("id", "target_copy").dropDuplicates(["id"]))
-    keys = resolve_copies(loans, copy_records(cat)).select(_key())
-    return heavy_hitters(keys, k).select(_record(), F.col("estimate").alias("loans_90d"))
+    return (frequent_titles(resolve_copies(loans, copy_records(cat)), error)
+            .withColumnRenamed("estimate", "loans_90d"))

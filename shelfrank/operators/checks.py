@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.catalog import SCHEMAS, Catalog
@@ -31,29 +31,42 @@ def _check(table: str, name: str, count: DataFrame) -> DataFrame:
                         F.coalesce(F.col("bad_rows"), F.lit(0)).cast("long").alias("bad_rows"))
 
 
-def table_checks(table: str, df: DataFrame) -> list[DataFrame]:
-    cols = [f.name for f in SCHEMAS[table].fields]
-    rows = df.agg(F.count(F.lit(1)).alias("bad_rows"))
-    repeated_id = (df.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-                   .where(F.col("n") > 1).agg(F.sum("n").alias("bad_rows")))
-    repeated_row = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-                    .agg(F.sum(F.col("n") - 1).alias("bad_rows")))
-    return [_check(table, "rows", rows), _check(table, "repeated_id", repeated_id),
-            _check(table, "repeated_row", repeated_row)]
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row, equal only for rows equal in all ``columns`` (NULLs included)."""
+    texts = [F.col(c).cast("string") for c in columns]
+    # Each value is preceded by its length, so no two rows give the same text.
+    parts = [F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
+def table_checks(table: str, df: DataFrame) -> DataFrame:
+    """Number of rows, rows with a repeated id and repeated rows, in one pass.
+
+    Rows travel as their id and a digest, whatever texts they hold.
+    """
+    digest = row_digest([f.name for f in SCHEMAS[table].fields])
+    ids = (df.select("id", digest.alias("digest"))
+           .groupBy("id", "digest").agg(F.count(F.lit(1)).alias("n"))
+           .groupBy("id").agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("extra")))
+    counts = ids.agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("repeated_id"),
+                     F.sum("extra").alias("repeated_row"))
+    checks = F.array(*[F.struct(F.lit(c).alias("check_name"), F.coalesce(c, F.lit(0)).alias("bad_rows"))
+                       for c in counts.columns])
+    return counts.select(F.lit(table).alias("table_name"), F.inline(checks))
 
 
 def dangling(cat: Catalog, table: str, column: str, target: str) -> DataFrame:
     keys = getattr(cat, target).select(F.col("id").alias(column))
-    missing = (getattr(cat, table).select(column).where(F.col(column).isNotNull())
-               .join(keys, column, "left_anti").agg(F.count(F.lit(1)).alias("bad_rows")))
+    # Counted per key first: a copy with very many loans is one row in the join.
+    missing = (getattr(cat, table).where(F.col(column).isNotNull())
+               .groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+               .join(keys, column, "left_anti").agg(F.sum("n").alias("bad_rows")))
     return _check(table, f"dangling_{column}", missing)
 
 
 def extract_checks(cat: Catalog) -> DataFrame:
     """``(table_name, check_name, bad_rows)`` for every extract."""
-    parts = []
-    for table in SCHEMAS:
-        parts.extend(table_checks(table, getattr(cat, table)))
+    parts = [table_checks(table, getattr(cat, table)) for table in SCHEMAS]
     parts.extend(dangling(cat, t, c, r) for t, c, r in REFERENCES)
     circ = cat.circulation.where(F.col("checkin_scan_time") < F.col("xact_start"))
     parts.append(_check("circulation", "checkin_before_start",

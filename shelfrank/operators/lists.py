@@ -27,7 +27,7 @@ from ..functions import predicates as P
 from ..plans.specs import ListSpec
 from ..sources.catalog import Catalog
 from .joins import join_copies
-from .scope import maybe_broadcast
+from .scope import fits_broadcast, maybe_broadcast
 
 def null_root() -> Column:
     """The root of consortium lists."""
@@ -297,14 +297,37 @@ def returned_facts(cat: Catalog, loans: DataFrame, scope: Scope | None) -> DataF
     return join_copies(checked_in(loans, scope), returned_copies(cat), how="inner")
 
 
+def latest_days(loans: DataFrame, wanted: int, roots: int) -> tuple[DataFrame, set[int | None]]:
+    """The check-ins of each root's last days that hold ``wanted`` rows, and the roots with earlier ones.
+
+    Counting by day needs no sort of the history, and the earliest day kept is a
+    filter that reaches the scan.
+    """
+    days = loans.groupBy("root", "day").agg(F.count(F.lit(1)).alias("n"))
+    later = Window.partitionBy("root").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    needed = F.coalesce(F.sum("n").over(later), F.lit(0)) < wanted
+    first_days = (days.withColumn("needed", needed).groupBy("root")
+                  .agg(F.min(F.when(F.col("needed"), F.col("day"))).alias("first_day"),
+                       F.min("day").alias("oldest")).collect())  # one row per root
+    if not first_days:
+        return loans, set()
+    earliest = min(r.first_day for r in first_days)
+    bounds = loans.sparkSession.createDataFrame(
+        [(r.root, r.first_day) for r in first_days], "day_root int, first_day date")
+    recent = (loans.where(F.col("checkin_scan_time") >= F.lit(earliest).cast("timestamp_ntz"))
+              .join(maybe_broadcast(bounds, roots), F.col("root").eqNullSafe(F.col("day_root"))
+                    & (F.col("day") >= F.col("first_day")), "left_semi"))
+    return recent, {r.root for r in first_days if r.oldest < r.first_day}
+
+
 def returned_pool(cat: Catalog, loans: DataFrame, size: int, overfetch: int = 4,
                   roots: int = 1) -> DataFrame:
     """The latest ``size`` check-ins per root whose copy has a title above 0.
 
     Only a title lookup decides which loans qualify, yet the pool is tiny
     next to the loan history.  So each of the ``roots`` roots first keeps its
-    latest ``size * overfetch`` check-ins (a partial limit in every task,
-    before any shuffle), and only those are looked up.  If at least ``size``
+    latest ``size * overfetch`` check-ins (from its last days only, with a
+    partial limit in every task before any shuffle), and only those are looked up.  If at least ``size``
     of them qualify, they hold the root's pool exactly: a qualifying loan
     outside the candidates ranks below every candidate.  A root whose
     candidates were cut and hold fewer than ``size`` qualifying loans is
@@ -312,10 +335,11 @@ def returned_pool(cat: Catalog, loans: DataFrame, size: int, overfetch: int = 4,
     """
     order = returned_order()
     cut = size * overfetch
+    recent, cut_roots = latest_days(loans, cut, roots)
     # Repeated rows of one loan share all sort keys, so dense_rank keeps each
     # loan whole and the cut stays a partial limit before the shuffle.  Each
     # root keeps at most ``cut`` distinct loans, hence copies.
-    candidates = top_per_group(loans, order, cut, F.dense_rank).drop("rank").checkpoint()
+    candidates = top_per_group(recent, order, cut, F.dense_rank).drop("rank").checkpoint()
     bound = cut * roots
     copies = returned_copies(cat, candidates.select("target_copy").distinct(), bound)
     resolved = candidates.join(maybe_broadcast(copies, bound), "target_copy")
@@ -325,8 +349,9 @@ def returned_pool(cat: Catalog, loans: DataFrame, size: int, overfetch: int = 4,
              .groupBy("root")
              .agg(F.countDistinct("id").alias("candidates"),
                   F.countDistinct(F.when(F.col("found"), F.col("id"))).alias("qualifying"))
-             .where((F.col("candidates") >= cut) & (F.col("qualifying") < size))
-             .select("root").collect())  # at most one row per root
+             .where(F.col("qualifying") < size)
+             .select("root", "candidates").collect())  # at most one row per root
+    short = [r for r in short if r.candidates >= cut or r.root in cut_roots]
     if not short:
         return pool
     short_roots = F.broadcast(cat.spark.createDataFrame(
@@ -423,12 +448,15 @@ def _pool_titles(cat: Catalog, specs: list[ListSpec], scope: Scope | None,
         years = {s.years for s in specs if s.in_years}
         if len(years) > 1:
             raise ValueError("lists tested for different years are computed one at a time")
-        ids = pool.select(F.col("record").alias("id")).where(F.col("id").isNotNull()).distinct()
         flags = marc_flags
         if flags is None:
-            flags = record_marc_flags(
-                cat.record_entry.join(maybe_broadcast(ids, bound), "id", "left_semi"),
-                next(iter(years)) if years else P.DEFAULT_YEARS)
+            records = cat.record_entry
+            if fits_broadcast(bound):
+                ids = pool.select(F.col("record").alias("id")).where(F.col("id").isNotNull()).distinct()
+                records = records.join(F.broadcast(ids), "id", "left_semi")
+            # Without a small set of records, all are tested at the scan, so that the
+            # join below moves ids and flags, never the MARC text.
+            flags = record_marc_flags(records, next(iter(years)) if years else P.DEFAULT_YEARS)
         pool = pool.join(flags.select(F.col("id").alias("record"), "non_serial", "in_years"),
                          "record", "left")
         needs_ns = _lookup({s.key: s.non_serial for s in specs})

@@ -6,8 +6,7 @@ be inspected, tested and reused (for example, a nightly job can persist
 
 Loans are the one large table.  The placeholder copy (-1) holds about a tenth
 of them, so loans are resolved to titles with :func:`resolve_copies`, which
-looks up placeholder loans through a one-row broadcast and the rest through a
-shuffle join; no task receives the hot key.
+spreads placeholder loans over many tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ __all__ = ["record_marc_flags"]
 
 
 def resolve_copies(facts: DataFrame, copy_side: DataFrame, key: str = "target_copy") -> DataFrame:
-    """Left join ``facts`` to ``copy_side`` on ``key``, the placeholder copy split off."""
+    """Left join ``facts`` to ``copy_side`` on ``key``, the placeholder copy's loans spread out."""
     return join_copies(facts, copy_side, key, "left")
 
 
@@ -50,8 +49,7 @@ def loan_titles(cat: Catalog) -> DataFrame:
     loans = cat.circulation.select("id", "target_copy", "circ_lib",
                                    F.to_date("xact_start").alias("start_day"),
                                    F.to_date("checkin_scan_time").alias("checkin_day"))
-    return (resolve_copies(loans, copy_records(cat))
-            .dropDuplicates(["id"])
+    return (resolve_copies(loans.dropDuplicates(["id"]), copy_records(cat))
             .select("id", "target_copy", "circ_lib", "record", "start_day", "checkin_day"))
 
 

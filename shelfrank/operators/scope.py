@@ -22,15 +22,18 @@ from ..sources.catalog import Catalog
 BROADCAST_ROWS = 2_000_000
 
 
+def fits_broadcast(rows: int | None) -> bool:
+    """Whether a table of at most ``rows`` rows (None: unknown) may be broadcast."""
+    return rows is not None and rows <= BROADCAST_ROWS
+
+
 def maybe_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
     """Broadcast ``df`` when its row count (or a proven bound) is small enough.
 
     Beyond the limit the frame is returned as it is, and the planner uses a
     shuffle join instead.
     """
-    if rows is not None and rows <= BROADCAST_ROWS:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(rows) else df
 
 
 def org_descendants(org_unit: DataFrame) -> DataFrame:
@@ -92,7 +95,8 @@ def bucket_scope_units(managed: DataFrame, closure: DataFrame) -> DataFrame:
     """For scoped managed buckets with a root: ``(bucket, root, org_id)``."""
     scoped = managed.where((F.col("level") != "all") & F.col("root").isNotNull())
     return scoped.select("bucket", "root").join(
-        F.broadcast(closure.select("root", "org_id")), "root").select("bucket", "root", "org_id")
+        maybe_broadcast(closure.select("root", "org_id"), closure.count()), "root").select(
+        "bucket", "root", "org_id")
 
 
 def unit_closure(cat: Catalog) -> DataFrame:

@@ -1,7 +1,8 @@
 """Ready-to-run jobs: each reads the extracts in a folder and returns one result.
 
 Every job takes ``(spark, source)``, where ``source`` is a folder holding the
-extracts as ``<table>.parquet``, and returns a DataFrame without running it.
+extracts as ``<table>.parquet``, and returns a DataFrame.  Some run small
+Spark jobs first, to size scopes and pools.
 ``as_of`` is the time the extracts were taken; it anchors the trailing
 windows of the most-borrowed lists.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import approx as A
 from ..operators import checks as C
+from ..operators import collection
 from ..operators import lists as L
 from ..operators import lookups as K
 from ..operators import notices as N
@@ -234,6 +236,23 @@ def extract_checks(spark: SparkSession, source: str) -> DataFrame:
     return C.extract_checks(load_catalog(spark, source))
 
 
+# ---------------------------------------------------------------- collection
+
+def idle_copies(spark: SparkSession, source: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
+    """Copies that nobody has borrowed for a year, to promote or withdraw."""
+    return collection.idle_copies(load_catalog(spark, source), as_of)
+
+
+def unavailable_list_members(spark: SparkSession, source: str) -> DataFrame:
+    """Stored list members that patrons can no longer borrow, with the reason."""
+    return collection.unavailable_list_members(load_catalog(spark, source))
+
+
+def monthly_loan_statistics(spark: SparkSession, source: str) -> DataFrame:
+    """Loans, borrowers and titles lent by month, for every unit with all units below it."""
+    return collection.monthly_loan_statistics(load_catalog(spark, source))
+
+
 # ------------------------------------------------------------------- refresh
 
 def _new_target(spark: SparkSession, name: str) -> str:

@@ -158,8 +158,9 @@ def replace_lists(current: DataFrame, fresh: DataFrame, as_of: str) -> DataFrame
     refreshed = maybe_broadcast(fresh.select("bucket").distinct(), fresh.count())
     kept = current.join(refreshed, "bucket", "left_anti")
     base = current.agg(F.max("id")).first()[0] or 0
+    stride = (fresh.agg(F.max("position")).first()[0] or 0) + 1
     added = (fresh
-             .select((F.lit(base) + F.col("bucket") * 1000 + F.col("position")).alias("id"),
+             .select((F.lit(base) + F.col("bucket") * stride + F.col("position")).alias("id"),
                      "bucket", F.col("record").alias("target_biblio_record_entry"),
                      F.col("position").alias("pos"),
                      F.lit(as_of).cast("timestamp_ntz").alias("create_time")))

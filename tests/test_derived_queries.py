@@ -32,22 +32,26 @@ def fresh(cat):
 
 # ------------------------------------------------------------- approximate
 
-def test_heavy_hitters_error_bound_on_a_skewed_stream(spark):
-    # Made-up keys with Zipf-like counts, spread over many partitions.
+def test_frequent_titles_keep_their_error_bound_on_skewed_loans(spark):
+    # Made-up titles with Zipf-like counts, many more of them than the summary tracks.
     rng = random.Random(3)
-    keys = [k for k in range(1, 400) for _ in range(max(1, 3000 // k))]
-    rng.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "key long").repartition(13)
-    k = 20
-    got = {r.key: r.estimate for r in A.heavy_hitters(df, k).collect()}
-    exact = Counter(keys)
-    n = len(keys)
-    assert len(got) <= k
-    for key, c in exact.items():
-        estimate = got.get(key, 0)
-        assert c - n / (k + 1) <= estimate <= c
-    for key in got:
-        assert key in exact
+    titles = [k for k in range(1, 3000) for _ in range(max(1, 3000 // k))] + [None] * 2000
+    rng.shuffle(titles)
+    loans = spark.createDataFrame([(t,) for t in titles], "record long").repartition(13)
+    error = 1 / 50
+    got = {r.record: r.estimate for r in A.frequent_titles(loans, error).collect()}
+    exact, n = Counter(titles), len(titles)
+    assert len(got) < len(exact)
+    assert all(abs(estimate - exact[t]) <= error * n and exact[t] for t, estimate in got.items())
+    assert {t for t, c in exact.items() if c > error * n} <= set(got)
+
+
+def test_approximate_queries_run_on_builtin_summaries_alone(spark, cat, capsys):
+    for result in (A.approx_most_borrowed(cat, S.TOP_14D_ALL, AS_OF), A.approx_loans_per_title(cat, AS_OF)):
+        capsys.readouterr()
+        result.explain()
+        plan = capsys.readouterr().out
+        assert "approx_top_k" in plan and "Python" not in plan and "InPandas" not in plan
 
 
 def test_approximate_most_borrowed_meets_its_bounds(spark, data_root, cat):
