@@ -122,16 +122,14 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
         """log2(P(entity | term) / P(entity)) as a share of -log2(P(entity))."""
         return 1 + F.log2(F.least(F.col("together") / F.col(holding), F.lit(1.0))) / F.col("bits")
 
-    # A word is in at least the documents that hold it near any identifier: most need no further count.
+    # A word is in at least the documents that hold it near any identifier: most pairs can go on that count.
     near = contexts.groupBy("term").agg(documents.alias("near"))
     pairs = saved(pairs.where(F.col("places") >= SUPPORT).join(near, "term").join(entities, "entity")
                   .where((F.col("bits") > 0) & (share("near") >= GENERALISE)))
-    wanted = pairs.select("term").distinct()
-    words = docs.select(F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
-    if wanted.count() <= BROADCAST_ROWS:
-        words = words.join(F.broadcast(wanted), "term", "left_semi")
-    counts = words.groupBy("term").agg(F.count("*").alias("holding"))
+    # Every word is counted before the join: tasks add up their own words first, so common ones stay cheap.
+    counts = docs.select(F.explode(F.array_distinct(
+        F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term")).groupBy("term").agg(
+        F.count("*").alias("holding"))
     strong = (pairs.join(counts, "term").select("entity", "term", share("holding").alias("share"))
               .where(F.col("share") >= GENERALISE))
     return (contexts.join(_sized(saved(strong)), ["entity", "term"])
