@@ -1,11 +1,12 @@
 """License notices in documents: phrases, and blocks that contain a license template.
 
-A block of text (a line) holds a template when enough of the template's
-different words occur in it.  Templates are found by an exact set-similarity
-join: words are ranked from rare to frequent over the whole corpus; a block
-that holds enough of a template must share one of its few rarest words, be long
-enough, and have enough of the template's words left after the first shared
-one.  Only blocks that pass are counted in full.
+A block of text holds a template when enough of the template's different words
+occur in it.  Blocks are the lines, and all runs of words a little longer than
+the template, across line ends, as notices are often wrapped.  Templates are
+found by an exact set-similarity join: words are ranked from rare to frequent
+over the whole corpus; a block that holds enough of a template must share one of
+its few rarest words, be long enough, and have enough of the template's words
+left after the first shared one.  Only blocks that pass are counted in full.
 """
 
 from __future__ import annotations
@@ -49,23 +50,54 @@ class TemplateIndex:
                 needed = ceil(containment * len(words) - 1e-9)
                 for place, word in enumerate(words[:len(words) - needed + 1]):
                     self.prefixes[word].append((len(self.templates), place))
-                self.templates.append((label, frozenset(words), needed))
+                run = ceil(len(alnum_words(text.encode())) / containment - 1e-9)
+                self.templates.append((label, frozenset(words), needed, run))
 
-    def match(self, block: set[bytes]) -> dict[str, float]:
-        """The labels of the templates that a block contains, with the share of words found."""
-        found: dict[str, float] = {}
-        tried = set()
+    def held(self, block: set[bytes]) -> dict[int, int]:
+        """The numbers of the templates that a block contains, with how many of their words it has."""
+        found, tried = {}, set()
         for word in self.prefixes.keys() & block:
             for number, place in self.prefixes[word]:
-                label, words, needed = self.templates[number]
+                _, words, needed, _ = self.templates[number]
                 if number in tried or len(block) < needed or len(words) - place < needed:
                     continue  # seen, too short, or too few words left from this place on
                 tried.add(number)
                 if (shared := len(words & block)) >= needed:
+                    found[number] = shared
+        return found
+
+    def match(self, lines: list[list[bytes]]) -> dict[str, float]:
+        """The labels of the templates in a text's lines or runs of words, with the largest share of words found."""
+        text = [word for line in lines for word in line]
+        whole = self.held(set(text))  # no block holds a template that the whole text does not
+        found: dict[str, float] = {}
+        blocks = [self.held(set(line)) for line in lines] if whole else []
+        blocks.append({number: most_in_run(text, *self.templates[number][1::2]) for number in whole})
+        for block in blocks:
+            for number, shared in block.items():
+                label, words, needed, _ = self.templates[number]
+                if shared >= needed:
                     found[label] = max(found.get(label, 0.0), shared / len(words))
         return found
 
 
+def most_in_run(text: list[bytes], words: frozenset[bytes], run: int) -> int:
+    """The largest number of different ``words`` among ``run`` words in a row."""
+    places = [at for at, word in enumerate(text) if word in words]
+    inside: Counter = Counter()
+    first = most = 0
+    for at in places:
+        inside[text[at]] += 1
+        while places[first] <= at - run:
+            gone = text[places[first]]
+            inside[gone] -= 1
+            if not inside[gone]:
+                del inside[gone]
+            first += 1
+        most = max(most, len(inside))
+    return most
+
+
 def word_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
     """How often each word of a small vocabulary occurs in all texts."""
     @F.arrow_udf("array<struct<word:string,n:bigint>>")
@@ -127,9 +159,8 @@ def license_notices(docs: DataFrame, phrases: dict[str, str] | None = None,
             found = {label: 1.0 for _, label in places}
             base = sorted(found)
             if not index.prefixes.keys().isdisjoint(words):
-                for line in plain.split(b"\n"):
-                    for label, share in index.match(set(line.split())).items():
-                        found[label] = max(found.get(label, 0.0), share)
+                for label, share in index.match([line.split() for line in plain.split(b"\n")]).items():
+                    found[label] = max(found.get(label, 0.0), share)
             starts = [at for at, _ in places]
             out.append((len(words), len(places), min(starts, default=None), max(starts, default=None),
                         base, sorted(found), max(found.values(), default=0.0)))
