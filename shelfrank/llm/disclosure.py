@@ -106,8 +106,13 @@ def _sized(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
 
 
+def _words(text: str) -> Column:
+    """The different words of a text."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(doc_id, term, share) for words near an identifier that reveal at least GENERALISE of it.
+    """(term, share) for words near an identifier that reveal at least GENERALISE of it.
 
     Copies of one passage count as one piece of evidence.  A word's own
     frequency is the number of documents of the corpus that hold it.
@@ -127,26 +132,25 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     pairs = saved(pairs.where(F.col("places") >= SUPPORT).join(near, "term").join(entities, "entity")
                   .where((F.col("bits") > 0) & (share("near") >= GENERALISE)))
     # Every word is counted before the join: tasks add up their own words first, so common ones stay cheap.
-    counts = docs.select(F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term")).groupBy("term").agg(
-        F.count("*").alias("holding"))
-    strong = (pairs.join(counts, "term").select("entity", "term", share("holding").alias("share"))
-              .where(F.col("share") >= GENERALISE))
-    return (contexts.join(_sized(saved(strong)), ["entity", "term"])
-            .groupBy("doc_id", "term").agg(F.max("share").alias("share")))
+    counts = docs.select(F.explode(_words("text")).alias("term")).groupBy("term").agg(F.count("*").alias("holding"))
+    return (pairs.join(counts, "term").select("term", share("holding").alias("share"))
+            .where(F.col("share") >= GENERALISE).groupBy("term").agg(F.max("share").alias("share")))
 
 
 def with_spans(docs: DataFrame, name: str) -> DataFrame:
     """``docs`` with one more column: the spans of personal data of each text, sorted by start."""
     base = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", "text", identifiers(F.col("text")).alias("spans")).where(F.size("spans") > 0)
-    terms = saved(revealing_terms(docs, base))
+    # A word reveals an identifier wherever it stands, also in documents without the identifier.
+    row_key = F.xxhash64("doc_id", "text")
+    terms = saved(docs.select(row_key.alias("row_key"), F.explode(_words("text")).alias("term"))
+                  .join(_sized(saved(revealing_terms(docs, base))), "term"))
     key, general, removed = (free_name(docs, x) for x in ("disclosing_doc", "general_terms", "removed_terms"))
 
     def listed(wanted: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(F.when(wanted, F.col("term")))), "|")
 
-    by_doc = terms.groupBy(F.col("doc_id").alias(key)).agg(
+    by_doc = terms.groupBy(F.col("row_key").alias(key)).agg(
         listed(F.col("share") < REMOVE).alias(general), listed(F.col("share") >= REMOVE).alias(removed))
     if terms.count() <= BROADCAST_ROWS:
         by_doc = F.broadcast(by_doc)
@@ -158,7 +162,7 @@ def with_spans(docs: DataFrame, name: str) -> DataFrame:
             F.array().cast(_SPANS))
 
     spans = F.concat(identifiers(text), extra(general, 4, "term"), extra(removed, 5, "name"))
-    return (docs.join(by_doc, docs["doc_id"] == by_doc[key], "left")
+    return (docs.join(by_doc, row_key == by_doc[key], "left")
             .withColumn(name, F.array_sort(spans)).drop(key, general, removed))
 
 
@@ -166,9 +170,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, spans) for every row of ``docs``.
 
     ``spans`` lists (start, rank, stop, kind), in code points with the end
-    exclusive.  A null text is empty.  Words are judged by the identifiers near
-    them in documents with the same doc_id; rows without a doc_id get the
-    identifiers only.
+    exclusive.  A null text is empty.  A word that reveals an identifier is
+    listed in every document that holds it, with the identifier or without.
     """
     name = free_name(docs, "spans")
     return with_spans(docs.select("doc_id", "text"), name).select("doc_id", F.col(name).alias("spans"))
