@@ -16,7 +16,7 @@ BUCKETS = 8
 BATCH_TOKENS = 65_536
 #: Rows that one task numbers at a time.
 SHARD_ROWS = 20_000
-#: Lengths over this are rounded up, by less than one part in this, for the histogram.
+#: Longer lengths share a step of the histogram when they differ by less than one part in this.
 EXACT = 256
 
 
@@ -59,7 +59,8 @@ def pack(docs: DataFrame, length: Column | None = None, buckets: int = BUCKETS,
     ``length`` gives a document's tokens (default: ``word_tokens``); null
     counts as 0.  A batch is named by (padded_to, batch) and holds at most
     ``batch_tokens // padded_to`` documents, or a single longer one; only the
-    last batch of a bucket may be short.  Every row of ``docs`` gets a slot,
+    last batch of a bucket may be short.  Each padded length is the length of a
+    document; the choice is the best one up to the histogram's steps.  Every row of ``docs`` gets a slot,
     repeated rows and null ids too.  Texts are never cut or moved: the result
     joins to them by doc_id.
     """
@@ -67,7 +68,8 @@ def pack(docs: DataFrame, length: Column | None = None, buckets: int = BUCKETS,
     rows = saved(docs.select("doc_id", tokens.alias("n_tokens"), F.xxhash64("doc_id", "text").alias("row_key")))
     step = F.greatest(F.lit(1), F.expr(f"shiftleft(1L, greatest(0, length(bin(n_tokens)) - {EXACT.bit_length()}))"))
     rounded = (F.ceil(F.col("n_tokens") / step) * step).cast("bigint")
-    histogram = sorted(map(tuple, rows.groupBy(rounded.alias("size")).count().collect()))
+    steps = rows.groupBy(rounded.alias("step")).agg(F.max("n_tokens"), F.count("*")).drop("step")
+    histogram = sorted(map(tuple, steps.collect()))
     bounds = best_boundaries([size for size, _ in histogram], [n for _, n in histogram], buckets)
     shards = 1 + sum(n for _, n in histogram) // SHARD_ROWS
 
