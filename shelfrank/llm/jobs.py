@@ -2,8 +2,9 @@
 
 Every job takes ``(spark, source)``, where ``source`` holds ``documents.parquet``
 (doc_id, text, lang, source, n_chars) and, where needed, ``labels.parquet``
-(doc_id, quality, toxic) and ``benchmark.parquet`` (item_id, text).  Each reads
-the whole table and returns one row per document.
+(doc_id, quality, toxic), ``benchmark.parquet`` (item_id, text) and
+``embeddings.parquet`` (vec_id, embedding, label).  Each reads the whole table;
+those on documents return one row per document.
 """
 
 from __future__ import annotations
@@ -12,14 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shelfrank.llm.decontaminate import benchmark_overlap
 from shelfrank.llm.disclosure import KINDS, personal_data
+from shelfrank.llm.hard_negatives import hard_negatives
 from shelfrank.llm.language import LanguageModel, identify
 from shelfrank.llm.licenses import license_notices
 from shelfrank.llm.packing import pack
 from shelfrank.llm.passages import repeated_passages
 from shelfrank.llm.quality import passes, rule_ledger
+from shelfrank.llm.quality_model import QualityModel
 from shelfrank.llm.simhash import near_duplicate_groups
 from shelfrank.llm.substrings import drop_repeated_strings
 from shelfrank.llm.toxicity import ToxicityModel
+from shelfrank.llm.whitening import whiten
 
 
 def read(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -104,3 +108,31 @@ def repeated_strings(spark: SparkSession, source: str) -> DataFrame:
 def passages(spark: SparkSession, source: str) -> DataFrame:
     """Passages of 50 words or more that nearly repeat another document's."""
     return repeated_passages(read(spark, source, "documents"))
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """The quality of each document, by a model fitted on the labels that are not held out."""
+    docs, labels = read(spark, source, "documents"), read(spark, source, "labels")
+    model = QualityModel(docs, labels.where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def mined_negatives(spark: SparkSession, source: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, searched among all of them.
+
+    The label of every seventh embedding is moved on by one, so that neighbours
+    of an anchor carry other labels.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read(spark, source, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Each embedding on the eight main components, one row for each component."""
+    found, model = whiten(read(spark, source, "embeddings").select("vec_id", "embedding"))
+    explained = F.array(*[F.lit(float(x)) for x in model.explained]).cast("array<double>")
+    return (found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
