@@ -138,27 +138,21 @@ def real_record(c: str = "record") -> Column:
 
 # ---------------------------------------------------------------- most borrowed
 
-def borrowed_loans_many(cat: Catalog, specs: list[ListSpec], as_of: str,
-                        scope: Scope | None = None) -> DataFrame:
-    """Loans the most-borrowed lists of ``specs`` count: ``(kind, root, id, record)``.
-
-    For each list (``kind`` is its key): the loan started after ``as_of``
-    minus its ``days`` (no upper bound), counted once per id; the copy is real
-    with three flags true and passes the list's copy test; its location has
-    three flags true and passes the list's name test; scoped lists also need
-    the loan's ``circ_lib`` and the location's owner in scope.  ``record`` is
+def qualifying_loans(cat: Catalog, specs: list[ListSpec], loans: DataFrame,
+                     scope: Scope | None = None) -> DataFrame:
+    """Each loan once for every most-borrowed list and root that may count it.
+
+    ``loans`` holds each loan id once, with ``target_copy`` and ``circ_lib``; its
+    other columns are kept beside ``(kind, root, record)``.  The copy is real with
+    three flags true and passes the list's copy test; its location has three
+    flags true and passes the list's name test; scoped lists also need the
+    loan's ``circ_lib`` and the location's owner in scope.  ``record`` is
     NULL when the copy's call number has no record above 0.
 
-    All lists share one pass: loans are read once for the longest window,
-    de-duplicated by id, joined to the eligible copies (tagged with the lists
-    they qualify for as a bitmask), and a row is expanded into its lists only
-    after that.
+    All lists share one pass: loans are joined to the eligible copies, tagged
+    with the lists they qualify for as a bitmask, and a row is expanded into its
+    lists only after that.
     """
-    longest = max(s.days for s in specs)
-    loans = (cat.circulation
-             .where(F.col("xact_start") > P.window_start(as_of, longest))
-             .where(F.col("target_copy") != P.PLACEHOLDER_COPY)
-             .select("id", "target_copy", "circ_lib", "xact_start"))
     locs = cat.copy_location.where(P.full_flags()).select(
         F.col("id").alias("location"), "owning_lib", "name")
     mask = _kind_mask([(s.key, _copy_test(s) & (s.location_name(F.col("name"))
@@ -171,21 +165,48 @@ def borrowed_loans_many(cat: Catalog, specs: list[ListSpec], as_of: str,
               .select("target_copy", real_record().alias("record"), "owning_lib",
                       mask.alias("kinds"))
               .where(F.col("kinds") != 0))
-    # One row per loan id before the join: ids never hold many rows, so this
-    # shuffle is balanced whatever the copies, and a copy holding a large share
-    # of the loans only skews the join, which adaptive execution splits.
-    facts = loans.dropDuplicates(["id"]).join(copies, "target_copy")
+    facts = loans.where(F.col("target_copy") != P.PLACEHOLDER_COPY).join(copies, "target_copy")
     if scope is None:
         facts = facts.withColumn("root", null_root())
     else:
         facts = scope.keep_in_scope(scope.tag(facts, "circ_lib"), "owning_lib")
-    cutoffs = _lookup({s.key: str(s.days) for s in specs})
-    facts = facts.select("root", "id", "record", "xact_start",
-                         F.explode(_mask_kinds(F.col("kinds"), [s.key for s in specs])).alias("kind"))
-    start = P.ntz(as_of) - F.make_dt_interval(days=cutoffs.cast("int"))
+    kept = [c for c in loans.columns if c not in ("target_copy", "circ_lib")]
+    return facts.select("root", "record", *kept,
+                        F.explode(_mask_kinds(F.col("kinds"), [s.key for s in specs])).alias("kind"))
+
+
+def borrowed_loans_many(cat: Catalog, specs: list[ListSpec], as_of: str,
+                        scope: Scope | None = None) -> DataFrame:
+    """Loans the most-borrowed lists of ``specs`` count: ``(kind, root, id, record)``.
+
+    For each list (``kind`` is its key): the loan started after ``as_of``
+    minus its ``days`` (no upper bound), counted once per id, and qualifies for
+    the list (see :func:`qualifying_loans`).  Loans are read once, for the
+    longest window.
+    """
+    longest = max(s.days for s in specs)
+    loans = (cat.circulation
+             .where(F.col("xact_start") > P.window_start(as_of, longest))
+             .where(F.col("target_copy") != P.PLACEHOLDER_COPY)
+             .select("id", "target_copy", "circ_lib", "xact_start"))
+    # One row per loan id before the join: ids never hold many rows, so this
+    # shuffle is balanced whatever the copies, and a copy holding a large share
+    # of the loans only skews the join, which adaptive execution splits.
+    facts = qualifying_loans(cat, specs, loans.dropDuplicates(["id"]), scope)
+    start = P.ntz(as_of) - F.make_dt_interval(days=window_days(specs))
     return facts.where(F.col("xact_start") > start).select("kind", "root", "id", "record")
 
 
+def list_limits(specs: list[ListSpec]) -> Column:
+    """The length of the row's list (``kind``)."""
+    return _lookup({s.key: s.limit for s in specs})
+
+
+def window_days(specs: list[ListSpec]) -> Column:
+    """The window length of the row's list (``kind``), in days."""
+    return _lookup({s.key: str(s.days) for s in specs}).cast("int")
+
+
 def borrowed_loans(cat: Catalog, spec: ListSpec, as_of: str,
                    scope: Scope | None = None) -> DataFrame:
     """The loans one most-borrowed list counts: ``(root, id, record)``."""
@@ -214,7 +235,7 @@ def rank_borrowed(counts: DataFrame, specs: list[ListSpec]) -> DataFrame:
     order = [F.desc("checkouts"), F.desc_nulls_last("record")]
     limit = max(s.limit for s in specs)
     ranked = top_per_group(counts, order, limit, by=("kind", "root"))
-    ranked = ranked.where(F.col("rank") <= _lookup({s.key: s.limit for s in specs}))
+    ranked = ranked.where(F.col("rank") <= list_limits(specs))
     return number_positions(ranked, order, "checkouts", by=("kind", "root"))
 
 

@@ -21,6 +21,7 @@ from ..operators import lists as L
 from ..operators import lookups as K
 from ..operators import notices as N
 from ..operators import scope as scope_ops
+from ..operators import suggestions
 from ..session import shared_dir
 from ..sources.catalog import load_catalog
 from . import refresh as R
@@ -322,3 +323,13 @@ def loans_per_title_approx(spark: SparkSession, source: str,
                            as_of: str = EXTRACT_AS_OF) -> DataFrame:
     """Estimated 90-day loans per title, within N/10000 of exact."""
     return A.approx_loans_per_title(load_catalog(spark, source), as_of)
+
+
+def also_borrowed(spark: SparkSession, source: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
+    """For each title, the ten others that most of its recent borrowers also borrowed."""
+    return suggestions.also_borrowed(suggestions.recent_titles(load_catalog(spark, source), as_of))
+
+
+def reading_suggestions(spark: SparkSession, source: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
+    """Ten titles new to each patron that readers of their recent titles borrowed most."""
+    return suggestions.reading_suggestions(load_catalog(spark, source), as_of)

@@ -5,12 +5,9 @@ only on loans (recently returned and most borrowed, consortium-wide and per
 system) can instead follow the loan stream, with two streaming queries over
 it:
 
-* ``borrowed``: loans inside the longest trailing window, counted once per id
-  (streaming de-duplication, whose state holds only loans in that window),
-  expanded into the most-borrowed types they qualify for, tagged with the
-  consortium root or every system root whose scope holds them, and counted
-  per ``(kind, root, record)`` in a complete-mode aggregation.  Every batch
-  ranks the counts into fresh lists.
+* ``borrowed``: every batch adds its loans to the counts of
+  :class:`~shelfrank.streaming.nights.BorrowedByNight`, whose windows move on as
+  loans come in, and ranks the counts of the midnight after the latest loan.
 * ``returned``: checked-in loans; each batch merges the candidate pool of
   every ``(kind, root)`` with the batch (top ``k`` of pool + batch), which
   gives the same pool as one cut over every row received, then ranks it.
@@ -25,6 +22,7 @@ both families.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from functools import reduce
 
@@ -33,11 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import lists as L
-from ..operators.scope import managed_buckets
+from ..operators.scope import managed_buckets, maybe_broadcast
 from ..plans import refresh as R
 from ..plans import specs as S
 from ..sources.catalog import Catalog
 from . import lists as SL
+from .nights import BorrowedByNight
 
 # The list types that depend on loans only.
 LOAN_SPECS = tuple(s for s in S.MANAGED if s.family in ("borrowed", "returned"))
@@ -55,9 +54,10 @@ class Republisher:
 
     ``work`` holds the stored lists and the streams' checkpoints; ``target``
     is the versioned ``bucket_item`` folder the nightly refresh also writes.
+    Windows move on with the loans, to ``as_of`` at most if that is given.
     """
 
-    def __init__(self, cat: Catalog, work: str, target: str, as_of: str,
+    def __init__(self, cat: Catalog, work: str, target: str, as_of: str | None = None,
                  specs: tuple[S.ListSpec, ...] = LOAN_SPECS):
         self.cat = cat
         self.spark: SparkSession = cat.spark
@@ -69,6 +69,11 @@ class Republisher:
         scoped = self.managed.where((F.col("level") != "all") & F.col("root").isNotNull())
         self.scope = R.restrict(R.shared_scope(self.cat, self.managed), scoped) \
             if any(s.scoped for s in specs) else None
+        kinds = F.create_map(*[x for s in specs for x in (F.lit(s.description), F.lit(s.key))])
+        wanted = self.managed.where((F.col("level") == "all") | F.col("root").isNotNull())
+        self.nights = BorrowedByNight(
+            cat, [s for s in specs if s.family == "borrowed"], wanted.select(kinds[F.col("description")].alias("kind"), "root"),
+            self.scope, f"{self.work}/state/nights", dt.date(1970, 1, 1), history=False)
 
     # ---------------------------------------------------------- the streams
 
@@ -76,17 +81,6 @@ class Republisher:
         specs = [s for s in self.specs if s.family == family]
         return [s for s in specs if not s.scoped], [s for s in specs if s.scoped]
 
-    def borrowed_counts(self, loans: DataFrame) -> DataFrame:
-        """Streaming loan counts per ``(kind, root, record)`` of every most-borrowed type."""
-        cat = self.cat.with_table("circulation", loans)
-        consortium, scoped = self._split("borrowed")
-        parts = []
-        if consortium:
-            parts.append(L.borrowed_loans_many(cat, consortium, self.as_of))
-        if scoped and self.scope is not None:
-            parts.append(L.borrowed_loans_many(cat, scoped, self.as_of, self.scope))
-        return L.count_borrowed(reduce(DataFrame.unionByName, parts))
-
     def checkins(self, loans: DataFrame) -> DataFrame:
         """Streaming check-ins tagged with the kind and root of every returned type."""
         consortium, scoped = self._split("returned")
@@ -100,10 +94,9 @@ class Republisher:
     def _lists_path(self, family: str) -> str:
         return f"{self.work}/lists/{family}"
 
-    def _on_counts(self, counts: DataFrame, batch_id: int) -> None:
-        specs = [s for s in self.specs if s.family == "borrowed"]
-        ranked = L.rank_borrowed(counts, specs)
-        self._store_and_publish("borrowed", ranked, batch_id)
+    def _on_loans(self, batch: DataFrame, batch_id: int) -> None:
+        self.nights.add(batch, batch_id, dt.date.fromisoformat(self.as_of[:10]) if self.as_of else None)
+        self._store_and_publish("borrowed", self.nights.current(), batch_id)
 
     def _on_checkins(self, batch: DataFrame, batch_id: int) -> None:
         consortium, scoped = self._split("returned")
@@ -131,8 +124,8 @@ class Republisher:
         query processes what is available now and stops.
         """
         trigger = trigger or {"availableNow": True}
-        borrowed = (self.borrowed_counts(loans).writeStream.outputMode("complete")
-                    .foreachBatch(self._on_counts)
+        borrowed = (loans.writeStream.outputMode("append")
+                    .foreachBatch(self._on_loans)
                     .option("checkpointLocation", f"{self.work}/checkpoint/borrowed")
                     .trigger(**trigger).start())
         returned = (self.checkins(loans).writeStream.outputMode("append")
@@ -161,9 +154,9 @@ class Republisher:
         buckets = (self.managed.select("bucket", "description", "level", "root",
                                        kinds[F.col("description")].alias("kind"))
                    .where((F.col("level") == "all") | F.col("root").isNotNull()))
-        # At most ``limit`` rows per type and root: a bounded side.
-        ranked = F.broadcast(self.ranked_lists().withColumnRenamed("root", "list_root")
-                             .withColumnRenamed("kind", "list_kind"))
+        bound = sum(s.limit for s in self.specs) * (self.scope.roots if self.scope is not None else 1)
+        ranked = maybe_broadcast(self.ranked_lists().withColumnRenamed("root", "list_root")
+                                 .withColumnRenamed("kind", "list_kind"), bound)
         joined = buckets.join(ranked, (buckets["kind"] == ranked["list_kind"])
                               & buckets["root"].eqNullSafe(ranked["list_root"]))
         return joined.select("bucket", "description", "record", "position",
@@ -173,4 +166,5 @@ class Republisher:
         """Write a new ``bucket_item`` version holding the newest loan-driven lists."""
         with _PUBLISH_LOCK:
             fresh = self.fresh_lists().checkpoint()
-            R.publish(self.cat, self.target, self.managed, fresh, self.as_of)
+            as_of = self.as_of or f"{self.nights.coming_night()} 00:00:00"
+            R.publish(self.cat, self.target, self.managed, fresh, as_of)
