@@ -6,16 +6,13 @@ A refresh runs in three steps:
    (one scope closure for all roots, one sub-plan per list type) and
    materialises it in the shared checkpoint folder, so every list exists
    before anything is written.
-2. The new ``bucket_item`` table is the stored members of every bucket that
-   was not refreshed, with all their columns, plus the fresh members of the
-   refreshed ones.  A bucket is refreshed only when its list is non-empty;
-   empty results, buckets without a scope, near-miss descriptions and other
-   buckets keep their rows exactly, repeats included.
-3. The table is written as a new *version* folder, followed by a one-row
-   entry in the refresh log.  Readers take the newest logged version, so a
-   run that stops at any point leaves the previous version in force, and a
-   rerun simply writes another version: no bucket is ever half-replaced or
-   given members twice.
+2. The lists that changed are written as a new version of their buckets'
+   members (see :mod:`shelfrank.plans.store`).  A bucket is refreshed only when
+   its list is non-empty; empty results, buckets without a scope, near-miss
+   descriptions and other buckets keep their rows exactly, repeats included.
+3. A log entry puts the version in force.  A run that stops at any point
+   before leaves the members as they were, and a rerun simply writes another
+   version: no bucket is ever half-replaced or given members twice.
 """
 
 from __future__ import annotations
@@ -25,25 +22,20 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import lists as L
 from ..operators.scope import managed_buckets, maybe_broadcast, scope_closure
-from ..sources.catalog import SCHEMAS, Catalog
+from ..sources.catalog import Catalog
 from . import specs as S
+from .store import MemberStore
 
 # Passes of a refresh computed at the same time.
 PASS_THREADS = 4
 
 FRESH_COLUMNS = ["bucket", "description", "record", "position", "last_added", "checkouts"]
-ITEM_COLUMNS = [f.name for f in SCHEMAS["bucket_item"].fields]
-ITEM_SCHEMA = T.StructType([*SCHEMAS["bucket_item"].fields, T.StructField("version", T.StringType())])
-LOG_SCHEMA = T.StructType([T.StructField("version", T.StringType()), T.StructField("as_of", T.StringType()),
-                           T.StructField("replaces", T.StringType()),
-                           T.StructField("committed_at", T.TimestampType())])
 
 
 def shared_scope(cat: Catalog, managed: DataFrame) -> L.Scope:
@@ -146,87 +138,9 @@ def refresh_report(managed: DataFrame, fresh: DataFrame) -> DataFrame:
                     F.when(no_scope, F.lit(0).cast("long")).otherwise(n).alias("items")))
 
 
-def replace_lists(current: DataFrame, fresh: DataFrame, as_of: str) -> DataFrame:
-    """``bucket_item`` after replacing the members of every bucket with a fresh list.
-
-    Rows of other buckets are kept with all their columns.  New rows get ids
-    above the current maximum, derived from ``(bucket, position)`` so that the
-    result does not depend on partitioning; ``pos`` is the list position.
-    """
-    # At most one row per fresh member: broadcast when small, so a bucket with
-    # very many stored members never gathers in one join task.
-    refreshed = maybe_broadcast(fresh.select("bucket").distinct(), fresh.count())
-    kept = current.join(refreshed, "bucket", "left_anti")
-    base = current.agg(F.max("id")).first()[0] or 0
-    stride = (fresh.agg(F.max("position")).first()[0] or 0) + 1
-    added = (fresh
-             .select((F.lit(base) + F.col("bucket") * stride + F.col("position")).alias("id"),
-                     "bucket", F.col("record").alias("target_biblio_record_entry"),
-                     F.col("position").alias("pos"),
-                     F.lit(as_of).cast("timestamp_ntz").alias("create_time")))
-    return kept.select(*ITEM_COLUMNS).unionByName(added.select(*ITEM_COLUMNS))
-
-
-# ------------------------------------------------------------------ storage
-
-def _log_path(target: str) -> str:
-    return f"{target.rstrip('/')}/refresh_log"
-
-
-def _items_path(target: str) -> str:
-    return f"{target.rstrip('/')}/bucket_item"
-
-
-def _report_path(target: str) -> str:
-    return f"{target.rstrip('/')}/refresh_report"
-
-
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """A stored table, or None before its first write began.
-
-    The schema is given, so a folder in which a write stopped before any file
-    was complete reads as empty.
-    """
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
-def committed_version(spark: SparkSession, target: str) -> str | None:
-    """The newest version whose write finished, from the refresh log."""
-    log = _read_or_none(spark, _log_path(target), LOG_SCHEMA)
-    if log is None:
-        return None
-    row = log.orderBy(F.desc("committed_at"), F.desc("version")).select("version").first()
-    return None if row is None else row[0]
-
-
-def unfinished_versions(spark: SparkSession, target: str) -> list[str]:
-    """Versions with data files but no log entry: runs that stopped part-way."""
-    items = _read_or_none(spark, _items_path(target), ITEM_SCHEMA)
-    if items is None:
-        return []
-    log = _read_or_none(spark, _log_path(target), LOG_SCHEMA)
-    written = items.select("version").distinct()
-    if log is not None:
-        written = written.join(log.select("version"), "version", "left_anti")
-    return sorted(r[0] for r in written.collect())
-
-
-def items_of(spark: SparkSession, target: str, version: str | None, initial: DataFrame) -> DataFrame:
-    """The members of a version, or ``initial`` before the first one."""
-    if version is None:
-        return initial.select(*ITEM_COLUMNS)
-    stored = spark.read.schema(ITEM_SCHEMA).parquet(_items_path(target))
-    return stored.where(F.col("version") == version).select(*ITEM_COLUMNS)
-
-
 def current_items(spark: SparkSession, target: str, initial: DataFrame) -> DataFrame:
-    """The members in force: the newest committed version, else ``initial``."""
-    return items_of(spark, target, committed_version(spark, target), initial)
+    """The members in force: the stored ones of refreshed buckets, ``initial`` for all others."""
+    return MemberStore(spark, target).items(initial)
 
 
 def refresh(cat: Catalog, target: str, as_of: str,
@@ -243,36 +157,21 @@ def refresh(cat: Catalog, target: str, as_of: str,
 
 def publish(cat: Catalog, target: str, managed: DataFrame, fresh: DataFrame,
             as_of: str) -> tuple[DataFrame, DataFrame]:
-    """Write ``bucket_item`` with the ``fresh`` lists in force as a new version.
+    """Put the ``fresh`` lists in force; returns ``(bucket_item, report)``.
 
     ``fresh`` holds materialised ``(bucket, description, record, position, ...)``
-    rows for buckets of ``managed``; the members in force before are the
-    newest committed version under ``target``, else ``cat.bucket_item``.
-    When another run commits a version meanwhile, the lists are put into that
-    one instead.  Returns the written ``(bucket_item, report)``.
+    rows for buckets of ``managed``.  Only lists that differ from the stored ones
+    are written.  When another run publishes meanwhile, this one starts again
+    from what is in force then.
     """
-    spark = cat.spark
-    base = committed_version(spark, target)
-    current = items_of(spark, target, base, cat.bucket_item)
-    # Versions written by runs that stopped before their log entry are never
-    # read; this run redoes their work and records that it replaced them.
-    abandoned = ",".join(unfinished_versions(spark, target))
-    version = f"{as_of.replace(' ', 'T').replace(':', '')}-{uuid.uuid4().hex[:12]}"
-    items = replace_lists(current, fresh.select("bucket", "record", "position"), as_of)
-    (items.withColumn("version", F.lit(version))
-     .write.mode("append").partitionBy("version").parquet(_items_path(target)))
+    store = MemberStore(cat.spark, target)
     report = refresh_report(managed, fresh)
-    (report.withColumn("version", F.lit(version))
-     .write.mode("append").partitionBy("version").parquet(_report_path(target)))
-    if committed_version(spark, target) != base:
-        return publish(cat, target, managed, fresh, as_of)
-    log = spark.createDataFrame([(version, as_of, abandoned)],
-                                "version string, as_of string, replaces string").withColumn(
-        "committed_at", F.current_timestamp())
-    log.coalesce(1).write.mode("append").parquet(_log_path(target))
-    stored = spark.read.parquet(_items_path(target)).where(F.col("version") == version)
-    stored_report = spark.read.parquet(_report_path(target)).where(F.col("version") == version)
-    return stored.select(*ITEM_COLUMNS), stored_report.drop("version")
+    while True:
+        entry = store.write(fresh.select("bucket", "record", "position"), as_of)
+        reports = f"{target.rstrip('/')}/refresh_report/run={entry.number:012d}-{uuid.uuid4().hex[:12]}"
+        report.write.parquet(reports)
+        if store.commit(entry):
+            return store.items(cat.bucket_item, entry), cat.spark.read.parquet(reports)
 
 
 def list_changes(current: DataFrame, fresh: DataFrame) -> DataFrame:

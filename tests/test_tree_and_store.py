@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.scope import org_descendants, unit_closure
 from shelfrank.plans import refresh as R
+from shelfrank.plans import store
 from shelfrank.sources.catalog import SchemaMismatch, load_catalog
 from shelfrank.streaming.lists import merge_pool
 
@@ -60,7 +61,7 @@ def publish(spark, target, lists):
     return sorted((row.bucket, row.target_biblio_record_entry) for row in items.collect())
 
 
-@pytest.mark.parametrize("table", ["bucket_item", "refresh_report", "refresh_log"])
+@pytest.mark.parametrize("table", ["bucket_item", "refreshed", "refresh_report", "refresh_log"])
 def test_a_run_stopped_in_its_first_write_can_be_repeated(spark, scratch_dir, lists, table):
     Path(scratch_dir, table, "_temporary", "0").mkdir(parents=True)
     assert publish(spark, scratch_dir, lists) == [(1, 7), (1, 8), (2, 6)]
@@ -70,18 +71,51 @@ def test_a_run_stopped_in_its_first_write_can_be_repeated(spark, scratch_dir, li
 def test_a_version_committed_meanwhile_is_not_lost(spark, scratch_dir, lists, monkeypatch):
     stored, managed, fresh = lists
     other = fresh.withColumn("bucket", F.lit(2).cast("long"))
-    report, calls = R.refresh_report, []
+    commit, calls = store.MemberStore.commit, []
 
     def slow(*args):
         calls.append(1)
         if len(calls) == 1:  # another run publishes bucket 2 while this one writes
             publish(spark, scratch_dir, (stored, managed, other))
-        return report(*args)
+        return commit(*args)
 
-    monkeypatch.setattr(R, "refresh_report", slow)
+    monkeypatch.setattr(store.MemberStore, "commit", slow)
     assert publish(spark, scratch_dir, lists) == [(1, 7), (1, 8), (2, 7), (2, 8)]
 
 
+def written(target):
+    """The versions on disk, with the buckets each one holds."""
+    import pyarrow.parquet as pq
+    folders = sorted(Path(target, "bucket_item").glob("version=*"))
+    return [sorted(set(pq.read_table(folder, columns=["bucket"])["bucket"].to_pylist())) for folder in folders]
+
+
+def test_only_changed_buckets_are_written_and_old_versions_drop_out(spark, scratch_dir, lists, monkeypatch):
+    monkeypatch.setattr(store, "MOST_VERSIONS", 4)
+    stored, managed, fresh = lists
+    both = fresh.unionByName(fresh.withColumn("bucket", F.lit(3).cast("long")))
+    assert publish(spark, scratch_dir, (stored, managed, both)) == [(1, 7), (1, 8), (2, 6), (3, 7), (3, 8)]
+    for record in range(10, 16):  # bucket 1 gets a new list each time, bucket 3 keeps its own
+        lists = both.withColumn("record", F.when(F.col("bucket") == 1, record + F.col("position")).otherwise(F.col("record")))
+        assert publish(spark, scratch_dir, (stored, managed, lists)) == [
+            (1, record + 1), (1, record + 2), (2, 6), (3, 7), (3, 8)]
+    assert written(scratch_dir) == [[1, 3], [1], [1], [1], [1, 3], [1], [1]]
+    assert publish(spark, scratch_dir, (stored, managed, lists)) and len(written(scratch_dir)) == 7
+    kept = store.MemberStore(spark, scratch_dir)
+    assert len(kept.newest().versions) <= 4
+    ids = [row.id for row in kept.items(stored).collect()]
+    assert len(set(ids)) == len(ids) == 5
+
+
+def test_a_log_entry_has_one_owner(spark, scratch_dir, lists):
+    publish(spark, scratch_dir, lists)
+    kept = store.MemberStore(spark, scratch_dir)
+    assert not kept.commit(kept.newest()) and kept.next_number() == 2
+    Path(scratch_dir, "refresh_log", f"{2:012d}.json").write_text('{"number": 2, "ver')  # a run stopped here
+    assert kept.newest().number == 1 and publish(spark, scratch_dir, lists) == [(1, 7), (1, 8), (2, 6)]
+    assert kept.newest().number == 3
+
+
 def test_a_pool_whose_first_batch_is_empty_fills_later(spark, scratch_dir):
     rows = spark.createDataFrame([(None, 1, 5), (None, 2, 6)], "root int, id long, day int")
     order = [F.desc("day")]
