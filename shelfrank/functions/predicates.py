@@ -139,7 +139,7 @@ def window_start(as_of: str, days: int) -> Column:
     return ntz(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
 
 
-def days_back(as_of: str, days: int) -> tuple[Column, Column]:
+def days_back(as_of: str, days: int | Column) -> tuple[Column, Column]:
     """The date ``days`` days before ``as_of`` as year-month-day and month-day-year text."""
-    day = F.date_sub(F.to_date(ntz(as_of)), int(days))
+    day = F.date_sub(F.to_date(ntz(as_of)), days)
     return F.date_format(day, "yyyy-MM-dd"), F.date_format(day, "MM-dd-yyyy")

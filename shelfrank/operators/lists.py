@@ -29,6 +29,10 @@ from ..sources.catalog import Catalog
 from .joins import join_copies
 from .scope import fits_broadcast, maybe_broadcast
 
+# Days before the extract in which most roots' latest check-ins lie.
+RECENT_DAYS = 32
+
+
 def null_root() -> Column:
     """The root of consortium lists."""
     return F.lit(None).cast("int")
@@ -230,9 +234,14 @@ def count_borrowed(facts: DataFrame) -> DataFrame:
     return facts.groupBy("kind", "root", "record").agg(F.count(F.lit(1)).alias("checkouts"))
 
 
+def borrowed_order() -> list[Column]:
+    """Order of the most-borrowed lists: loans, then record id."""
+    return [F.desc("checkouts"), F.desc_nulls_last("record")]
+
+
 def rank_borrowed(counts: DataFrame, specs: list[ListSpec]) -> DataFrame:
     """The top ``limit`` titles per ``(kind, root)`` by checkouts, the NULL title dropped."""
-    order = [F.desc("checkouts"), F.desc_nulls_last("record")]
+    order = borrowed_order()
     limit = max(s.limit for s in specs)
     ranked = top_per_group(counts, order, limit, by=("kind", "root"))
     ranked = ranked.where(F.col("rank") <= list_limits(specs))
@@ -247,7 +256,7 @@ def most_borrowed(cat: Catalog, spec: ListSpec, as_of: str, scope: Scope | None
 # ------------------------------------------------------------ recently returned
 
 def recently_returned(cat: Catalog, spec: ListSpec, scope: Scope | None = None,
-                      overfetch: int = 4) -> DataFrame:
+                      overfetch: int = 4, as_of: str | None = None) -> DataFrame:
     """Distinct titles among the latest check-ins, cut by record id.
 
     The pool is the ``pool_size`` checked-in loans (once per id) with the
@@ -263,7 +272,7 @@ def recently_returned(cat: Catalog, spec: ListSpec, scope: Scope | None = None,
         pool = join_copies(loans, returned_copies(cat), how="inner")
     else:
         pool = returned_pool(cat, loans, spec.pool_size, overfetch,
-                             scope.roots if scope is not None else 1)
+                             scope.roots if scope is not None else 1, as_of)
     return returned_from_pool(pool.dropDuplicates(["root", "id"]), spec, scope)
 
 
@@ -318,18 +327,29 @@ def returned_facts(cat: Catalog, loans: DataFrame, scope: Scope | None) -> DataF
     return join_copies(checked_in(loans, scope), returned_copies(cat), how="inner")
 
 
-def latest_days(loans: DataFrame, wanted: int, roots: int) -> tuple[DataFrame, set[int | None]]:
+def latest_days(loans: DataFrame, wanted: int, roots: int,
+                as_of: str | None = None) -> tuple[DataFrame, set[int | None]]:
     """The check-ins of each root's last days that hold ``wanted`` rows, and the roots with earlier ones.
 
     Counting by day needs no sort of the history, and the earliest day kept is a
-    filter that reaches the scan.
+    filter that reaches the scan.  With ``as_of``, only the last ``RECENT_DAYS``
+    before it are counted, so files and row groups with older check-ins stay
+    unread, unless some of the ``roots`` roots need more.
     """
-    days = loans.groupBy("root", "day").agg(F.count(F.lit(1)).alias("n"))
     later = Window.partitionBy("root").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     needed = F.coalesce(F.sum("n").over(later), F.lit(0)) < wanted
-    first_days = (days.withColumn("needed", needed).groupBy("root")
-                  .agg(F.min(F.when(F.col("needed"), F.col("day"))).alias("first_day"),
-                       F.min("day").alias("oldest")).collect())  # one row per root
+
+    def first_days_of(part: DataFrame) -> list:
+        days = part.groupBy("root", "day").agg(F.count(F.lit(1)).alias("n"))
+        return (days.withColumn("needed", needed).groupBy("root")
+                .agg(F.min(F.when(F.col("needed"), F.col("day"))).alias("first_day"), F.sum("n").alias("held"),
+                     F.min("day").alias("oldest")).collect())  # one row per root
+
+    first_days, older = [], as_of is not None
+    if as_of is not None:
+        first_days = first_days_of(loans.where(F.col("checkin_scan_time") >= P.window_start(as_of, RECENT_DAYS)))
+    if sum(r.held >= wanted for r in first_days) < roots:
+        first_days, older = first_days_of(loans), False
     if not first_days:
         return loans, set()
     earliest = min(r.first_day for r in first_days)
@@ -338,11 +358,11 @@ def latest_days(loans: DataFrame, wanted: int, roots: int) -> tuple[DataFrame, s
     recent = (loans.where(F.col("checkin_scan_time") >= F.lit(earliest).cast("timestamp_ntz"))
               .join(maybe_broadcast(bounds, roots), F.col("root").eqNullSafe(F.col("day_root"))
                     & (F.col("day") >= F.col("first_day")), "left_semi"))
-    return recent, {r.root for r in first_days if r.oldest < r.first_day}
+    return recent, {r.root for r in first_days if older or r.oldest < r.first_day}
 
 
 def returned_pool(cat: Catalog, loans: DataFrame, size: int, overfetch: int = 4,
-                  roots: int = 1) -> DataFrame:
+                  roots: int = 1, as_of: str | None = None) -> DataFrame:
     """The latest ``size`` check-ins per root whose copy has a title above 0.
 
     Only a title lookup decides which loans qualify, yet the pool is tiny
@@ -356,7 +376,7 @@ def returned_pool(cat: Catalog, loans: DataFrame, size: int, overfetch: int = 4,
     """
     order = returned_order()
     cut = size * overfetch
-    recent, cut_roots = latest_days(loans, cut, roots)
+    recent, cut_roots = latest_days(loans, cut, roots, as_of)
     # Repeated rows of one loan share all sort keys, so dense_rank keeps each
     # loan whole and the cut stays a partial limit before the shuffle.  Each
     # root keeps at most ``cut`` distinct loans, hence copies.
@@ -575,7 +595,7 @@ def compute(cat: Catalog, spec: ListSpec, as_of: str, scope: Scope | None = None
     if spec.family == "borrowed":
         return most_borrowed(cat, spec, as_of, scope)
     if spec.family == "returned":
-        return recently_returned(cat, spec, scope)
+        return recently_returned(cat, spec, scope, as_of=as_of)
     if spec.family == "new":
         return new_arrivals(cat, spec, scope, marc_flags)
     if spec.family == "new_pool":

@@ -10,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import predicates as P
+
 # The file envelope: an XML declaration, a line feed and the notice file element.
 ENVELOPE_HEAD = "<?xml version='1.0' encoding='UTF-8'?>\n<file type='notice'>"
 ENVELOPE_TAIL = "</file>"
 
+# Output ids in one piece of a digest.
+PIECE = 1024
+
 
 def notice_envelope(body: Column) -> Column:
     """Wrap concatenated notice text in the file envelope, without escaping."""
@@ -34,6 +39,33 @@ def notice_outputs(events: DataFrame, outputs: DataFrame) -> DataFrame:
         "event_def", "run_date", "output", "events")
 
 
+def missed_notice_days(events: DataFrame, outputs: DataFrame, as_of: str) -> DataFrame:
+    """Days on which a notice run is missing or left notices unsent.
+
+    Returns ``(event_def, days_back, ymd, mdy, events, unsent)`` for every such
+    day from an event definition's first run to the day before ``as_of``.  An
+    event is unsent if its output is missing, marked as an error or without
+    text, unless the event was found invalid.
+    """
+    today = F.to_date(P.ntz(as_of))
+    # Events that share an output are counted before the outputs are looked up.
+    refs = (events.where(F.col("run_time") < P.ntz(as_of))
+            .groupBy("event_def", F.datediff(today, F.to_date("run_time")).alias("days_back"),
+                     F.col("template_output").alias("id"), (F.col("state") != "invalid").alias("due"))
+            .agg(F.count(F.lit(1)).alias("events")))
+    sent = outputs.where(~F.col("is_error") & F.col("data").isNotNull()).select("id", F.lit(True).alias("sent"))
+    runs = (refs.join(sent, "id", "left").groupBy("event_def", "days_back")
+            .agg(F.sum("events").alias("events"),
+                 F.sum(F.when(F.col("due") & F.col("sent").isNull(), F.col("events")).otherwise(0)).alias("unsent")))
+    days = (runs.groupBy("event_def").agg(F.max("days_back").alias("first")).where("first > 0")
+            .select("event_def", F.explode(F.sequence(F.lit(1), "first")).alias("days_back")))
+    count = {name: F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("events", "unsent")}
+    ymd, mdy = P.days_back(as_of, F.col("days_back"))
+    return (days.join(runs, ["event_def", "days_back"], "left")
+            .select("event_def", "days_back", ymd.alias("ymd"), mdy.alias("mdy"), *count.values())
+            .where((F.col("events") == 0) | (F.col("unsent") > 0)))
+
+
 def notice_digest(events: DataFrame, outputs: DataFrame, event_def: int | None = None,
                   day: str | None = None) -> DataFrame:
     """One notice file body per ``(event_def, run_date)`` with at least one event.
@@ -50,15 +82,20 @@ def notice_digest(events: DataFrame, outputs: DataFrame, event_def: int | None =
         events = events.where((F.col("run_time") >= start)
                               & (F.col("run_time") < start + F.expr("INTERVAL 1 DAY")))
     groups = dated_events(events).select("event_def", "run_date").distinct()
-    members = (notice_outputs(events, outputs)
-               .join(outputs.select(F.col("id").alias("output"), "data"), "output")
-               .groupBy("event_def", "run_date")
-               .agg(F.count(F.lit(1)).alias("outputs"),
-                    F.sort_array(F.collect_list(F.struct(
-                        "output", F.coalesce(F.col("data"), F.lit("")).alias("data"))))
-                    .alias("parts")))
-    body = F.array_join(F.transform("parts", lambda p: p["data"]), "")
+
+    def joined(rows: DataFrame, by: list[str], order: str, count: Column) -> DataFrame:
+        parts = F.sort_array(F.collect_list(F.struct(order, "data")))
+        return (rows.groupBy(*by).agg(count.alias("outputs"), parts.alias("parts"))
+                .select(*by, "outputs", F.array_join(F.transform("parts", lambda p: p["data"]), "").alias("data")))
+
+    # The outputs of a busy day are sorted and put together piece by piece, in many
+    # tasks; only the finished pieces meet.
+    rows = (notice_outputs(events, outputs)
+            .join(outputs.select(F.col("id").alias("output"), F.coalesce("data", F.lit("")).alias("data")), "output")
+            .withColumn("piece", F.floor(F.col("output") / PIECE)))
+    pieces = joined(rows, ["event_def", "run_date", "piece"], "output", F.count(F.lit(1)))
+    members = joined(pieces, ["event_def", "run_date"], "piece", F.sum("outputs"))
     return (groups.join(members, ["event_def", "run_date"], "left")
             .select("event_def", "run_date",
                     F.coalesce(F.col("outputs"), F.lit(0)).cast("long").alias("outputs"),
-                    notice_envelope(body).alias("body")))
+                    notice_envelope(F.col("data")).alias("body")))

@@ -1,16 +1,16 @@
 """Organisation tree, managed buckets and the scope of each bucket.
 
 A scoped list covers a root unit and every unit below it.  The tree is small
-(one row per library unit) but its closure is computed with joins, so any depth
-and even a cyclic ``parent_ou`` chain terminate.  The
-closure is the only table broadcast into the fact joins, and only after its
-row count has been checked.
+(one row per library unit), but one of any size and depth is expanded, even with
+cyclic ``parent_ou`` chains.  The closure is the only table broadcast into the
+fact joins, and only after its row count has been checked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,9 @@ from ..sources.catalog import Catalog
 # A broadcast side may hold at most this many rows.
 BROADCAST_ROWS = 2_000_000
 
+# A tree of at most this many units is expanded on the driver, in no time.
+SMALL_TREE = 10_000
+
 
 def fits_broadcast(rows: int | None) -> bool:
     """Whether a table of at most ``rows`` rows (None: unknown) may be broadcast."""
@@ -40,13 +43,44 @@ def org_descendants(org_unit: DataFrame) -> DataFrame:
     """Every unit paired with itself and each unit below it: ``(root, org_id, depth)``.
 
     Each pair appears once, at its smallest depth.  A unit whose parent does
-    not exist still heads its own subtree.  Joining the pairs with themselves
-    doubles their reach, so a tree of any depth takes a few steps, and links
-    that form a cycle end the walk when they add no new pair.
+    not exist still heads its own subtree.  Links that form a cycle end where
+    they add no new pair.  Trees of up to ``SMALL_TREE`` units are walked at once.
     """
-    shared_dir(org_unit.sparkSession)
     units = org_unit.select(F.col("id").cast("int").alias("id"),
                             F.col("parent_ou").cast("int").alias("parent_ou"))
+    few = units.limit(SMALL_TREE + 1).collect()
+    pairs = walk(few) if len(few) <= SMALL_TREE else None
+    if pairs is None:
+        return expand(units)
+    return units.sparkSession.createDataFrame(pa.table(dict(zip(("root", "org_id", "depth"), pairs, strict=True))))
+
+
+def walk(units: list) -> list[pa.Array] | None:
+    """The pairs of a small tree as columns; None if there are more than a broadcast may hold."""
+    below: dict[int, list[int]] = {}
+    for unit, parent in units:
+        below.setdefault(parent, []).append(unit)
+    known, pairs = {unit for unit, _ in units}, []
+    for root in known:
+        found, level = {root}, [root]
+        pairs.append((root, root, 0))
+        while level := [unit for parent in level for unit in below.get(parent, ()) if unit not in found]:
+            level = list(dict.fromkeys(level))
+            found.update(level)
+            depth = pairs[-1][2] + 1
+            pairs += [(root, unit, depth) for unit in level]
+        if len(pairs) > BROADCAST_ROWS:
+            return None
+    return [pa.array([pair[at] for pair in pairs], pa.int32()) for at in range(3)]
+
+
+def expand(units: DataFrame) -> DataFrame:
+    """The pairs of a tree of any size, ``(id, parent_ou)``.
+
+    Joining the pairs with themselves doubles their reach, so a tree of any depth
+    takes a few steps.
+    """
+    shared_dir(units.sparkSession)
     own = units.select(F.col("id").alias("root"), F.col("id").alias("org_id"), F.lit(0).alias("depth"))
     links = (units.join(units.select(F.col("id").alias("parent_ou")).distinct(), "parent_ou")
              .select(F.col("parent_ou").alias("root"), F.col("id").alias("org_id"),
@@ -113,5 +147,6 @@ def scope_closure(cat: Catalog, roots: DataFrame) -> DataFrame:
     taken from :func:`unit_closure`.
     """
     wanted = roots.where(F.col("root").isNotNull()).select("root").distinct()
+    shared_dir(cat.spark)
     return (unit_closure(cat).join(wanted, "root", "left_semi")
             .select("root", "org_id").checkpoint())

@@ -333,3 +333,9 @@ def also_borrowed(spark: SparkSession, source: str, as_of: str = EXTRACT_AS_OF)
 def reading_suggestions(spark: SparkSession, source: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
     """Ten titles new to each patron that readers of their recent titles borrowed most."""
     return suggestions.reading_suggestions(load_catalog(spark, source), as_of)
+
+
+def missed_notice_days(spark: SparkSession, source: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
+    """Days on which a notice run is missing or left notices unsent, to be repeated."""
+    cat = load_catalog(spark, source)
+    return N.missed_notice_days(cat.trigger_event, cat.event_output, as_of)

@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
-from builders import AS_OF, bucket, call_number, catalog, copy, item, loan, record
+from builders import AS_OF, bucket, call_number, catalog, copy, frame, item, loan, record
+from pyspark.sql import functions as F
 
 from shelfrank.functions import predicates as P
 from shelfrank.operators import collection
@@ -12,6 +14,7 @@ from shelfrank.operators import scope as scope_ops
 from shelfrank.operators.checks import extract_checks
 from shelfrank.plans import refresh as R
 from shelfrank.plans import specs as S
+from shelfrank.plans.store import MemberStore
 
 
 def rows(df):
@@ -98,11 +101,12 @@ def test_marc_text_stays_off_the_shuffle(spark, monkeypatch, capsys, broadcast_r
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_new_member_ids_differ_for_lists_of_any_length(spark):
+def test_new_member_ids_differ_for_lists_of_any_length(spark, scratch_dir):
     cat = catalog(spark, bucket_item=[item(7, 3, 1)])
     fresh = spark.createDataFrame([(b, r, r) for b in (1, 2) for r in range(1, 1502)],
                                   "bucket long, record long, position int")
-    ids = [r.id for r in R.replace_lists(cat.bucket_item, fresh, AS_OF).collect()]
+    stored = MemberStore(spark, scratch_dir)
+    ids = [r.id for r in stored.items(cat.bucket_item, stored.write(fresh, AS_OF)).collect()]
     assert len(ids) == len(set(ids)) == 3003
 
 
@@ -117,3 +121,20 @@ def test_refresh_report_tells_kept_from_unscoped_buckets(spark):
 def test_days_back_crosses_the_year_in_both_spellings(spark):
     first, second = P.days_back("2016-01-03 00:00:00", 5)
     assert tuple(spark.range(1).select(first, second).first()) == ("2015-12-29", "12-29-2015")
+
+
+def test_distinct_counts_in_a_tree_need_no_repeated_rows(spark):
+    rng = np.random.default_rng(2)
+    parents = {unit: int(rng.integers(1, unit)) if unit > 1 else None for unit in range(1, 40)} | {50: 99, 51: 50}
+    closure = scope_ops.org_descendants(frame(spark, "org_unit", [dict(id=u, parent_ou=p) for u, p in parents.items()]))
+    visits = {(int(who), int(rng.choice(list(parents)))) for who in rng.integers(0, 30, 200)}
+    marks = collection.distinct_in_tree(spark.createDataFrame(sorted(visits), "who long, unit int").withColumn("month", F.lit(1)),
+                                        collection.unit_paths(closure), ["month"], "who")
+    found = {(row.root, row.org_id) for row in closure.collect()}
+    held = {row.unit: row.marks for row in marks.collect()}
+    for unit in parents:
+        below = {b for a, b in found if a == unit}
+        assert sum(held.get(b, 0) for b in below) == len({who for who, at in visits if at in below})
+    circle = scope_ops.org_descendants(frame(spark, "org_unit", [dict(id=1, parent_ou=2), dict(id=2, parent_ou=1)]))
+    with pytest.raises(ValueError, match="circle"):
+        collection.unit_paths(circle)

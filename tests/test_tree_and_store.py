@@ -6,7 +6,7 @@ import pytest
 from builders import AS_OF, frame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.scope import org_descendants, unit_closure
+from shelfrank.operators.scope import expand, org_descendants, unit_closure
 from shelfrank.plans import refresh as R
 from shelfrank.plans import store
 from shelfrank.sources.catalog import SchemaMismatch, load_catalog
@@ -18,7 +18,10 @@ def tree(spark, parents):
 
 
 def closure(spark, parents):
-    return {tuple(row) for row in org_descendants(tree(spark, parents)).collect()}
+    found = {tuple(row) for row in org_descendants(tree(spark, parents)).collect()}
+    units = tree(spark, parents).select(F.col("id").cast("int"), F.col("parent_ou").cast("int"))
+    assert found == {tuple(row) for row in expand(units).collect()}  # the way of large trees
+    return found
 
 
 def test_a_chain_of_eighty_units_is_followed_to_its_end(spark):
