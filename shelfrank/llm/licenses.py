@@ -1,17 +1,21 @@
 """License notices in documents: phrases, and blocks that contain a license template.
 
 A block of text holds a template when enough of the template's different words
-occur in it.  Blocks are the lines, and all runs of words a little longer than
-the template, across line ends, as notices are often wrapped.  Templates are
-found by an exact set-similarity join: words are ranked from rare to frequent
-over the whole corpus; a block that holds enough of a template must share one of
-its few rarest words, be long enough, and have enough of the template's words
-left after the first shared one.  Only blocks that pass are counted in full.
+occur in it, among them those that tell the license apart (its name, its version,
+"noncommercial"), and none that belongs to another license.  Blocks are the
+lines, and all runs of words a little longer than the template, across line
+ends, as notices are often wrapped.  Templates are found by an exact
+set-similarity join: words are ranked from rare to frequent over the whole
+corpus; a block that holds enough of a template must share one of its few
+rarest words, be long enough, and have enough known words left from the first
+shared one on.  Only blocks that pass are counted in full.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from math import ceil
 
 import pyarrow as pa
@@ -23,78 +27,110 @@ from shelfrank.llm.text import LOWER_ALNUM, alnum_words, utf8
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 #: Share of a template's different words that a block must hold.
 CONTAINMENT = 0.8
-#: Labels and short notices in common use.
-TEMPLATES = {
-    "mit": ["Released under the MIT License",
-            "Permission is hereby granted free of charge to any person obtaining a copy of this software"],
-    "apache-2": ["Licensed under the Apache License, Version 2.0"],
-    "gpl-3": ["This work is licensed under the GNU General Public License, version 3"],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0"],
-    "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "bsd": ["Redistribution and use in source and binary forms with or without modification are permitted"],
-    "all-rights-reserved": ["All rights reserved"],
-}
+
+
+@dataclass(frozen=True)
+class Template:
+    """A notice, those of its words that a block must hold, and words that show another license."""
+
+    label: str
+    text: str
+    must: str = ""
+    never: str = ""
+
+
+TEMPLATES = (
+    Template("mit", "Released under the MIT License", "mit"),
+    Template("mit", "Permission is hereby granted free of charge to any person obtaining a copy of this software",
+             "permission granted software"),
+    Template("apache-2", "Licensed under the Apache License, Version 2.0", "apache 2"),
+    Template("gpl-2", "This work is licensed under the GNU General Public License, version 2", "gnu general 2", "lesser library affero"),
+    Template("gpl-3", "This work is licensed under the GNU General Public License, version 3", "gnu general 3", "lesser affero"),
+    Template("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc by nc", "nd sa"),
+    Template("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+             "commons attribution noncommercial", "noderivatives noderivs sharealike"),
+    Template("cc-by", "Licensed under CC BY 4.0", "cc by", "nc nd sa"),
+    Template("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+             "commons attribution", "noncommercial noderivatives noderivs sharealike"),
+    Template("bsd", "Redistribution and use in source and binary forms with or without modification are permitted",
+             "redistribution source binary"),
+    Template("all-rights-reserved", "All rights reserved", "all rights reserved"),
+)
 
 
 class TemplateIndex:
     """Templates by the rarest words that a block containing them must share."""
 
-    def __init__(self, templates: dict[str, list[str]], frequency: dict[bytes, int], containment: float):
+    def __init__(self, templates: Sequence[Template], frequency: dict[bytes, int], containment: float):
         self.templates = []
-        self.prefixes: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for label, texts in templates.items():
-            for text in texts:
-                words = sorted(set(alnum_words(text.encode())), key=lambda word: (frequency.get(word, 0), word))
-                if not words:
-                    continue
-                needed = ceil(containment * len(words) - 1e-9)
-                for place, word in enumerate(words[:len(words) - needed + 1]):
-                    self.prefixes[word].append((len(self.templates), place))
-                run = ceil(len(alnum_words(text.encode())) / containment - 1e-9)
-                self.templates.append((label, frozenset(words), needed, run))
-
-    def held(self, block: set[bytes]) -> dict[int, int]:
-        """The numbers of the templates that a block contains, with how many of their words it has."""
-        found, tried = {}, set()
-        for word in self.prefixes.keys() & block:
-            for number, place in self.prefixes[word]:
-                _, words, needed, _ = self.templates[number]
-                if number in tried or len(block) < needed or len(words) - place < needed:
-                    continue  # seen, too short, or too few words left from this place on
+        self.prefixes: dict[bytes, list[int]] = defaultdict(list)
+        split = [alnum_words(template.text.encode()) for template in templates]
+        known = sorted({word for words in split for word in words}, key=lambda word: (frequency.get(word, 0), word))
+        #: Place of each word of the templates from rare to frequent.
+        self.rank, self.known = {word: place for place, word in enumerate(known)}, known
+        for template, text in zip(templates, split, strict=True):
+            words = sorted(set(text), key=self.rank.get)
+            if not words:
+                continue
+            needed = ceil(containment * len(words) - 1e-9)
+            for word in words[:len(words) - needed + 1]:
+                self.prefixes[word].append(len(self.templates))
+            must, never = (frozenset(alnum_words(x.encode())) for x in (template.must, template.never))
+            self.templates.append((template.label, frozenset(words), needed, ceil(len(text) / containment - 1e-9), must, never))
+
+    def candidates(self, block: set[bytes]) -> Iterator[int]:
+        """The numbers of the templates that the prefix, length and positional filters let through."""
+        shared, tried = sorted(self.rank[word] for word in self.rank.keys() & block), set()
+        for at, place in enumerate(shared):
+            for number in self.prefixes.get(self.known[place], ()):
+                # Seen before, or too few known words from the first shared one on.
+                if number not in tried and len(shared) - at >= self.templates[number][2]:
+                    yield number
                 tried.add(number)
-                if (shared := len(words & block)) >= needed:
-                    found[number] = shared
-        return found
 
     def match(self, lines: list[list[bytes]]) -> dict[str, float]:
         """The labels of the templates in a text's lines or runs of words, with the largest share of words found."""
         text = [word for line in lines for word in line]
-        whole = self.held(set(text))  # no block holds a template that the whole text does not
         found: dict[str, float] = {}
-        blocks = [self.held(set(line)) for line in lines] if whole else []
-        blocks.append({number: most_in_run(text, *self.templates[number][1::2]) for number in whole})
-        for block in blocks:
-            for number, shared in block.items():
-                label, words, needed, _ = self.templates[number]
-                if shared >= needed:
-                    found[label] = max(found.get(label, 0.0), shared / len(words))
+
+        def hold(number: int, shared: int) -> None:
+            label, words, needed, *_ = self.templates[number]
+            if shared >= needed:
+                found[label] = max(found.get(label, 0.0), shared / len(words))
+
+        # No block holds a template that the whole text does not.
+        whole = {number for number in self.candidates(set(text)) if len(self.templates[number][1].intersection(text)) >= self.templates[number][2]}
+        for number in whole:
+            _, words, _, run, must, never = self.templates[number]
+            hold(number, most_in_run(text, words, run, must, never))
+        for block in map(set, lines if whole else ()):
+            for number in whole.intersection(self.candidates(block)):
+                _, words, _, _, must, never = self.templates[number]
+                if must <= block and not never & block:
+                    hold(number, len(words & block))
         return found
 
 
-def most_in_run(text: list[bytes], words: frozenset[bytes], run: int) -> int:
-    """The largest number of different ``words`` among ``run`` words in a row."""
-    places = [at for at, word in enumerate(text) if word in words]
+def most_in_run(text: list[bytes], words: frozenset[bytes], run: int,
+                must: frozenset[bytes] = frozenset(), never: frozenset[bytes] = frozenset()) -> int:
+    """The largest number of different ``words`` in a run of up to ``run`` words with all of ``must`` and none of ``never``."""
     inside: Counter = Counter()
-    first = most = 0
-    for at in places:
+    held: deque[int] = deque()
+    most = 0
+    for at in [at for at, word in enumerate(text) if word in words or word in never]:
+        if text[at] in never:
+            inside.clear()
+            held.clear()
+            continue
+        held.append(at)
         inside[text[at]] += 1
-        while places[first] <= at - run:
-            gone = text[places[first]]
+        while held[0] <= at - run:
+            gone = text[held.popleft()]
             inside[gone] -= 1
             if not inside[gone]:
                 del inside[gone]
-            first += 1
-        most = max(most, len(inside))
+        if len(inside) > most and inside.keys() >= must:
+            most = len(inside)
     return most
 
 
@@ -134,18 +170,17 @@ def phrase_places(words: list[bytes], phrases: list[tuple[list[bytes], str]]) ->
 
 
 def license_notices(docs: DataFrame, phrases: dict[str, str] | None = None,
-                    templates: dict[str, list[str]] | None = None, containment: float = CONTAINMENT) -> DataFrame:
+                    templates: Sequence[Template] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """One row for each row of ``docs``: doc_id, n_words, and what license notices it holds.
 
     n_base counts the places of phrases, first_word and last_word are the
     smallest and largest word number where one starts; base_labels are the
     labels of phrases, labels those of phrases and templates.  score is the
     largest share of a template found, 1 with a phrase and 0 without either.
-    A null text is empty.
+    A null text is empty; rows that repeat come back repeated.
     """
     chosen = [(alnum_words(text.encode()), label) for text, label in (phrases or PHRASES).items()]
-    templates = templates or TEMPLATES
-    vocabulary = {word for texts in templates.values() for text in texts for word in alnum_words(text.encode())}
+    vocabulary = {word for template in templates for word in alnum_words(template.text.encode())}
     index = TemplateIndex(templates, word_frequencies(docs, vocabulary), containment)
 
     @F.arrow_udf("n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels array<string>, "
