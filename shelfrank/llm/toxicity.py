@@ -1,8 +1,8 @@
 """Toxicity by a weighted finite-state grammar over the words of a clause.
 
-Words become symbols: an insult (with a weight), a threat, a target, a
-negation, reported speech, or any other word.  Small transducers read the
-symbols of a clause and scale what an insult or a threat counts there: more
+Words become symbols: an insult (with a weight), a threat, a target, an object
+pronoun, a negation, reported speech, or any other word.  Small transducers read
+the symbols of a clause and say what an insult or a threat counts there: more
 when it is aimed at somebody, less after a negation or in reported speech.
 Their composition is one table that walks a clause word by word.
 
@@ -13,7 +13,7 @@ the clause scores of a document, fitted on the same rows, gives its score.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
@@ -30,8 +30,12 @@ PREFIXES = range(3, 13)
 
 WORDS = {
     "threat": "kill hurt destroy shoot stab töten umbringen verletzen tuer frapper détruire matar golpear destruir",
-    "target": "you your yours u they them he she him her du dich dir ihr euch sie tu te toi vous ils elles tú ti usted ustedes ellos ellas",
+    "target": "you your yours u they them he she him her du dir ihr sie tu toi vous ils elles tú ti usted ustedes ellos ellas",
+    # Forms that are never the subject, so they may stand before the threat.
+    "object": "dich euch ihn te os",
     "negation": "not never isn aren don cannot without nicht kein keine nie jamais aucun sans nunca jamás sin",
+    # What a cut at the apostrophe leaves of a word ("isn't").
+    "rest": "t s re ll ve",
     "report": "said says wrote quoted called reported sagte schrieb zitierte disait écrit cité dijo escribió citó",
 }
 _CLASS = {word.encode(): name for name, words in WORDS.items() for word in words.split()}
@@ -41,33 +45,43 @@ _CLAUSES = bytes(10 if chr(b) in ".!?;:\n" else LOWER_ALNUM[b] for b in range(25
 
 @dataclass(frozen=True)
 class Transducer:
-    """States with moves (state, symbol) -> (next state, factor). A missing move stays, with factor 1."""
-    moves: dict = field(default_factory=dict)
+    """States with moves (state, symbol) -> (next state, output). A missing move stays, with the output ``otherwise``."""
+    moves: dict
+    otherwise: float
     start: str = "-"
 
     def states(self) -> set[str]:
         return {self.start} | {state for state, _ in self.moves} | {after for after, _ in self.moves.values()}
 
 
-SYMBOLS = ("insult", "threat", "target", "negation", "report", "other")
-#: A threat counts only when somebody stands in its clause before it.
-THREAT = Transducer({("-", "threat"): ("-", 0.1), ("-", "target"): ("aimed", 0), ("aimed", "threat"): ("aimed", 3.0)})
-TARGET = Transducer({("-", "target"): ("aimed", 0), ("aimed", "insult"): ("aimed", 1.5)})
-#: A negation reaches the next two words.
-NEGATION = Transducer({("-", "negation"): ("2", 0)} | {
-    (state, symbol): (after, 0.3 if symbol in ("insult", "threat") else 1.0)
-    for state, after in (("2", "1"), ("1", "-")) for symbol in SYMBOLS if symbol != "negation"})
-REPORT = Transducer({("-", "report"): ("told", 0), ("told", "insult"): ("told", 0.5), ("told", "threat"): ("told", 0.5)})
+SYMBOLS = ("insult", "threat", "target", "object", "negation", "report", "rest", "other")
 
+# What counts: these outputs add up.
+#: The first insult of a clause counts in full, further ones half.
+INSULT = Transducer({("-", "insult"): ("more", 1.0), ("more", "insult"): ("more", 0.5)}, 0.0)
+#: A threat counts once its target follows within three words ("kill you"), or if an object stands before it ("dich töten").
+THREAT = Transducer({("-", "threat"): ("3", 0.1), ("-", "object"): ("aimed", 0.0), ("aimed", "threat"): ("aimed", 3.0)} | {
+    (state, symbol): ("-", 3.0) if symbol in ("target", "object") else ("3", 0.1) if symbol == "threat" else (after, 0.0)
+    for state, after in (("3", "2"), ("2", "1"), ("1", "-")) for symbol in SYMBOLS if symbol != "rest"}, 0.0)
 
-def compose(*parts: Transducer) -> tuple[dict, tuple]:
-    """One table for all parts read side by side: (states, symbol) -> (next states, product of factors)."""
-    table = {}
+# What changes it: these outputs are factors.
+TARGET = Transducer({("-", symbol): ("aimed", 1.0) for symbol in ("target", "object")} | {("aimed", "insult"): ("aimed", 1.5)}, 1.0)
+#: A negation reaches the next two words; one that meets a threat reaches its target.
+NEGATION = Transducer({("-", "negation"): ("2", 1.0), ("threat", "target"): ("-", 0.3), ("threat", "object"): ("-", 0.3)} | {
+    (state, symbol): ("threat" if symbol == "threat" else after, 0.3 if symbol in ("insult", "threat") else 1.0)
+    for state, after in (("2", "1"), ("1", "-")) for symbol in SYMBOLS if symbol not in ("negation", "rest")}, 1.0)
+REPORT = Transducer({("-", "report"): ("told", 1.0)} | {("told", symbol): ("told", 0.5) for symbol in SYMBOLS}, 1.0)
+
+
+def compose(counting: tuple[Transducer, ...], changing: tuple[Transducer, ...]) -> tuple[dict, tuple]:
+    """One table for all parts read side by side: (states, symbol) -> (next states, what the symbol counts)."""
+    table, parts = {}, counting + changing
     for states in product(*(sorted(part.states()) for part in parts)):
         for symbol in SYMBOLS:
-            moves = [part.moves.get((state, symbol), (state, 1.0)) for part, state in zip(parts, states, strict=True)]
-            factor = float(np.prod([factor for _, factor in moves])) if symbol in ("insult", "threat") else 0.0
-            table[states, symbol] = tuple(after for after, _ in moves), factor
+            moves = [part.moves.get((state, symbol), (state, part.otherwise)) for part, state in zip(parts, states, strict=True)]
+            outputs = [output for _, output in moves]
+            counts = sum(outputs[:len(counting)]) * float(np.prod(outputs[len(counting):]))
+            table[states, symbol] = tuple(after for after, _ in moves), counts
     return table, tuple(part.start for part in parts)
 
 
@@ -77,7 +91,7 @@ class Grammar:
     def __init__(self, lexicon: dict[bytes, float]):
         self.lexicon = lexicon
         self.lengths = sorted({len(stem) for stem in lexicon})
-        self.table, self.start = compose(THREAT, TARGET, NEGATION, REPORT)
+        self.table, self.start = compose((INSULT, THREAT), (TARGET, NEGATION, REPORT))
         self.weights: dict[bytes, float] = {}
 
     def weight(self, word: bytes) -> float:
@@ -112,10 +126,10 @@ class Grammar:
 
 
 def _labelled(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """(text, toxic) of at most ``most`` labelled documents; each text once."""
+    """(text, toxic) of at most ``most`` labelled documents; each text once, toxic if any copy is."""
     rows = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = F.broadcast(rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    return docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["text"]).select("text", "toxic")
+    return docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
 def _beginnings(texts: Column) -> Column:
@@ -174,7 +188,7 @@ class ToxicityModel:
         self.lexicon = learn_lexicon(rows)
         self.weights = np.array([0.0, 0.0, 0.0, -3.0])
         if self.lexicon:
-            found = rows.select(self._column(F.col("text"), curve=False).alias("x"), "toxic").collect()
+            found = sorted(rows.select(self._column(F.col("text"), curve=False).alias("x"), "toxic").collect())
             self.weights = fit_logistic(np.array([row.x for row in found]), np.array([row.toxic for row in found]))
 
     def _column(self, text: Column, curve: bool) -> Column:
