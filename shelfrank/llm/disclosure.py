@@ -24,6 +24,8 @@ CONTEXT = 8
 SUPPORT = 3
 #: Shares of an identifier's information from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.6, 0.9
+#: Share of the documents with a word that must hold the identifier for the word to reveal it.
+TOGETHER = 0.5
 #: Rows up to which a table of words is sent to every executor; a longer one is joined by shuffle.
 BROADCAST_ROWS = 500_000
 
@@ -115,7 +117,10 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """(term, share) for words near an identifier that reveal at least GENERALISE of it.
 
     Copies of one passage count as one piece of evidence.  A word's own
-    frequency is the number of documents of the corpus that hold it.
+    frequency is the number of documents of the corpus that hold it.  At
+    least the share TOGETHER of these must hold the identifier, too: what a word
+    reveals is measured against the size of the corpus, so in a large one even
+    words that seldom stand beside an identifier would seem to reveal it.
     """
     contexts = saved(_contexts(found))
     total = docs.count()
@@ -127,14 +132,17 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
         """log2(P(entity | term) / P(entity)) as a share of -log2(P(entity))."""
         return 1 + F.log2(F.least(F.col("together") / F.col(holding), F.lit(1.0))) / F.col("bits")
 
+    def reveals(holding: str) -> Column:
+        return (F.col("together") >= TOGETHER * F.col(holding)) & (share(holding) >= GENERALISE)
+
     # A word is in at least the documents that hold it near any identifier: most pairs can go on that count.
     near = contexts.groupBy("term").agg(documents.alias("near"))
     pairs = saved(pairs.where(F.col("places") >= SUPPORT).join(near, "term").join(entities, "entity")
-                  .where((F.col("bits") > 0) & (share("near") >= GENERALISE)))
+                  .where((F.col("bits") > 0) & reveals("near")))
     # Every word is counted before the join: tasks add up their own words first, so common ones stay cheap.
     counts = docs.select(F.explode(_words("text")).alias("term")).groupBy("term").agg(F.count("*").alias("holding"))
-    return (pairs.join(counts, "term").select("term", share("holding").alias("share"))
-            .where(F.col("share") >= GENERALISE).groupBy("term").agg(F.max("share").alias("share")))
+    return (pairs.join(counts, "term").where(reveals("holding")).select("term", share("holding").alias("share"))
+            .groupBy("term").agg(F.max("share").alias("share")))
 
 
 def with_spans(docs: DataFrame, name: str) -> DataFrame:
