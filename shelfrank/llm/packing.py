@@ -53,19 +53,19 @@ def word_tokens(text: Column) -> Column:
 
 
 def pack(docs: DataFrame, length: Column | None = None, buckets: int = BUCKETS,
-         batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+         batch_tokens: int = BATCH_TOKENS, carry: tuple[str, ...] = ()) -> DataFrame:
     """The batch of every document: (doc_id, n_tokens, padded_to, batch, slot).
 
     ``length`` gives a document's tokens (default: ``word_tokens``); null
     counts as 0.  A batch is named by (padded_to, batch) and holds at most
     ``batch_tokens // padded_to`` documents, or a single longer one; only the
     last batch of a bucket may be short.  Each padded length is the length of a
-    document; the choice is the best one up to the histogram's steps.  Every row of ``docs`` gets a slot,
-    repeated rows and null ids too.  Texts are never cut or moved: the result
-    joins to them by doc_id.
+    document; the choice is the best one up to the histogram's steps.  Every row
+    of ``docs`` gets a slot, repeated rows and null ids too.  The columns ``carry``
+    come along after doc_id, such as the text itself; it is never cut.
     """
     tokens = F.coalesce(word_tokens(F.col("text")) if length is None else length.cast("bigint"), F.lit(0))
-    rows = saved(docs.select("doc_id", tokens.alias("n_tokens"), F.xxhash64("doc_id", "text").alias("row_key")))
+    rows = saved(docs.select("doc_id", *carry, tokens.alias("n_tokens"), F.xxhash64("doc_id", "text").alias("row_key")))
     step = F.greatest(F.lit(1), F.expr(f"shiftleft(1L, greatest(0, length(bin(n_tokens)) - {EXACT.bit_length()}))"))
     rounded = (F.ceil(F.col("n_tokens") / step) * step).cast("bigint")
     steps = rows.groupBy(rounded.alias("step")).agg(F.max("n_tokens"), F.count("*")).drop("step")
@@ -84,5 +84,5 @@ def pack(docs: DataFrame, length: Column | None = None, buckets: int = BUCKETS,
     place = F.col("offset") + F.row_number().over(own) - 1
     fits = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.greatest("padded_to", F.lit(1))))
     return (rows.join(offsets, ["padded_to", "shard"]).withColumns({"place": place, "fits": fits})
-            .select("doc_id", "n_tokens", "padded_to", F.floor(F.col("place") / F.col("fits")).alias("batch"),
+            .select("doc_id", *carry, "n_tokens", "padded_to", F.floor(F.col("place") / F.col("fits")).alias("batch"),
                     F.pmod("place", "fits").alias("slot")))
