@@ -42,8 +42,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, source: str) ->
 
 
 def batches(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """The batch and slot of every document that is left."""
-    return pack(docs)
+    """The text of every document that is left, with its batch and slot."""
+    return pack(docs, carry=("text",))
 
 
 STAGES = [
@@ -56,10 +56,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, source: str) -> DataFrame:
-    """All stages over ``documents``; what each keeps is written to the shared folder and read again."""
+    """All stages over ``documents``: (doc_id, text, n_tokens, padded_to, batch, slot).
+
+    What each stage keeps is written to the shared folder and read again.  These
+    tables hold personal data that later stages remove, so they are deleted at
+    the end; packing has stored the cleaned texts by then.
+    """
     folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read(spark, source, "documents")
-    for number, (_, stage) in enumerate(STAGES[:-1]):
-        stage(spark, docs, source).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
-    return STAGES[-1][1](spark, docs, source)
+    try:
+        for number, (_, stage) in enumerate(STAGES[:-1]):
+            stage(spark, docs, source).write.parquet(f"{folder}/{number}")
+            docs = spark.read.parquet(f"{folder}/{number}")
+        return STAGES[-1][1](spark, docs, source)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
