@@ -142,41 +142,54 @@ def real_record(c: str = "record") -> Column:
 
 # ---------------------------------------------------------------- most borrowed
 
-def qualifying_loans(cat: Catalog, specs: list[ListSpec], loans: DataFrame,
-                     scope: Scope | None = None) -> DataFrame:
-    """Each loan once for every most-borrowed list and root that may count it.
-
-    ``loans`` holds each loan id once, with ``target_copy`` and ``circ_lib``; its
-    other columns are kept beside ``(kind, root, record)``.  The copy is real with
-    three flags true and passes the list's copy test; its location has three
-    flags true and passes the list's name test; scoped lists also need the
-    loan's ``circ_lib`` and the location's owner in scope.  ``record`` is
-    NULL when the copy's call number has no record above 0.
-
-    All lists share one pass: loans are joined to the eligible copies, tagged
-    with the lists they qualify for as a bitmask, and a row is expanded into its
-    lists only after that.
+def qualifying_copies(cat: Catalog, specs: list[ListSpec]) -> DataFrame:
+    """``(target_copy, record, owning_lib, kinds)`` for copies that a most-borrowed list may count.
+
+    The copy is real with three flags true and passes the list's copy test; its
+    location has three flags true and passes the list's name test.  ``kinds``
+    holds these lists as bits, in the order of ``specs``; ``record`` is NULL when
+    the copy's call number has no record above 0.
     """
     locs = cat.copy_location.where(P.full_flags()).select(
         F.col("id").alias("location"), "owning_lib", "name")
     mask = _kind_mask([(s.key, _copy_test(s) & (s.location_name(F.col("name"))
                                                 if s.location_name else F.lit(True)))
                        for s in specs])
-    copies = (cat.copies.where(P.available_copy())
-              .select(F.col("id").alias("target_copy"), "call_number", "location", "circ_modifier")
-              .join(locs, "location")
-              .join(_call_numbers(cat), "call_number", "left")
-              .select("target_copy", real_record().alias("record"), "owning_lib",
-                      mask.alias("kinds"))
-              .where(F.col("kinds") != 0))
-    facts = loans.where(F.col("target_copy") != P.PLACEHOLDER_COPY).join(copies, "target_copy")
-    if scope is None:
-        facts = facts.withColumn("root", null_root())
-    else:
-        facts = scope.keep_in_scope(scope.tag(facts, "circ_lib"), "owning_lib")
-    kept = [c for c in loans.columns if c not in ("target_copy", "circ_lib")]
-    return facts.select("root", "record", *kept,
-                        F.explode(_mask_kinds(F.col("kinds"), [s.key for s in specs])).alias("kind"))
+    return (cat.copies.where(P.available_copy())
+            .select(F.col("id").alias("target_copy"), "call_number", "location", "circ_modifier")
+            .join(locs, "location")
+            .join(_call_numbers(cat), "call_number", "left")
+            .select("target_copy", real_record().alias("record"), "owning_lib",
+                    mask.alias("kinds"))
+            .where(F.col("kinds") != 0))
+
+
+def expand_lists(facts: DataFrame, specs: list[ListSpec], scope: Scope | None = None) -> DataFrame:
+    """Loans joined to :func:`qualifying_copies`, once for every list and root that may count them.
+
+    Scoped lists also need the loan's ``circ_lib`` and the location's owner in
+    scope.  Other columns are kept beside ``(kind, root, record)``.
+    """
+    kept = [c for c in facts.columns if c not in ("record", "target_copy", "circ_lib", "owning_lib", "kinds")]
+    parts = []
+    for scoped in (False, True):
+        keys = [s.key if s.scoped == scoped else None for s in specs]
+        if any(keys):
+            rows = (scope.keep_in_scope(scope.tag(facts, "circ_lib"), "owning_lib") if scoped
+                    else facts.withColumn("root", null_root()))
+            parts.append(rows.select("root", "record", *kept, F.explode(_mask_kinds(F.col("kinds"), keys)).alias("kind")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def qualifying_loans(cat: Catalog, specs: list[ListSpec], loans: DataFrame,
+                     scope: Scope | None = None) -> DataFrame:
+    """Each of ``loans`` (one row per id) once for every list and root that may count it.
+
+    All lists share one pass: a row is expanded into its lists only after the
+    join with the copies.
+    """
+    facts = loans.where(F.col("target_copy") != P.PLACEHOLDER_COPY).join(qualifying_copies(cat, specs), "target_copy")
+    return expand_lists(facts, specs, scope)
 
 
 def borrowed_loans_many(cat: Catalog, specs: list[ListSpec], as_of: str,

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import predicates as P
+from ..functions.markup import notified_items
+from ..session import shared_dir
 
 # The file envelope: an XML declaration, a line feed and the notice file element.
 ENVELOPE_HEAD = "<?xml version='1.0' encoding='UTF-8'?>\n<file type='notice'>"
@@ -99,3 +101,21 @@ def notice_digest(events: DataFrame, outputs: DataFrame, event_def: int | None =
             .select("event_def", "run_date",
                     F.coalesce(F.col("outputs"), F.lit(0)).cast("long").alias("outputs"),
                     notice_envelope(F.col("data")).alias("body")))
+
+
+def notice_items(events: DataFrame, outputs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per item that a patron was notified about, and the outputs that can't be read.
+
+    The items are ``(event_def, run_date, output, item, type, name, email, title,
+    barcode, due)``, for every daily file that holds the output.  Outputs that are
+    not well-formed come back as ``(id, data)``; they change no other output's rows.
+    """
+    shared_dir(events.sparkSession)
+    files = notice_outputs(events, outputs).select("event_def", "run_date", "output").checkpoint()
+    held = outputs.where(F.col("data").isNotNull()).join(files.select(F.col("output").alias("id")).distinct(), "id", "left_semi")
+    # Each output is read once, however many files hold it.
+    read = held.select("id", "data", notified_items(F.col("data")).alias("items"))
+    read = read.select("id", F.when(F.col("items").isNull(), F.col("data")).alias("data"), "items").checkpoint()
+    items = (read.select(F.col("id").alias("output"), F.inline("items")).join(files, "output")
+             .select("event_def", "run_date", "output", "item", "type", "name", "email", "title", "barcode", "due"))
+    return items, read.where(F.col("items").isNull()).select("id", "data")

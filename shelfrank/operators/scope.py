@@ -116,8 +116,7 @@ def managed_buckets(bucket: DataFrame, usr: DataFrame, org_unit: DataFrame,
          .select(F.col("id").alias("bucket"), "description", "owner")
          .withColumn("level", levels[F.col("description")]))
     owners = usr.select(F.col("id").alias("owner"), "home_ou")
-    units = F.broadcast(org_unit.select(F.col("id").alias("home_ou"),
-                                        F.col("id").alias("home_id"), "parent_ou"))
+    units = org_unit.select(F.col("id").alias("home_ou"), F.col("id").alias("home_id"), "parent_ou")
     joined = b.join(owners, "owner", "left").join(units, "home_ou", "left")
     root = (F.when(F.col("level") == "branch", F.col("home_id"))
             .when(F.col("level") == "system", F.col("parent_ou"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import approx as A
 from ..operators import checks as C
-from ..operators import collection
+from ..operators import collection, duplicates
 from ..operators import lists as L
 from ..operators import lookups as K
 from ..operators import notices as N
@@ -339,3 +339,39 @@ def missed_notice_days(spark: SparkSession, source: str, as_of: str = EXTRACT_AS
     """Days on which a notice run is missing or left notices unsent, to be repeated."""
     cat = load_catalog(spark, source)
     return N.missed_notice_days(cat.trigger_event, cat.event_output, as_of)
+
+
+def sold_out_titles(spark: SparkSession, source: str, as_of: str = EXTRACT_AS_OF) -> DataFrame:
+    """Titles whose copies were all on loan at once in the last 90 days, and for how long."""
+    return collection.sold_out_titles(load_catalog(spark, source), as_of)
+
+
+def list_effect(spark: SparkSession, source: str, first: str = "2014-07-31 00:00:00",
+                last: str = "2016-06-01 00:00:00") -> DataFrame:
+    """Loans of each list's titles in the 30 days before and after they joined it.
+
+    Only titles with 30 days of loans on both sides count, hence ``first`` and ``last``.
+    """
+    return collection.list_effect(load_catalog(spark, source), first, last)
+
+
+def published_lists(spark: SparkSession, source: str) -> DataFrame:
+    """Every public list with the name, author and free copies of its titles."""
+    return collection.published_lists(load_catalog(spark, source))
+
+
+def notice_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """One row per item in the daily notice files.
+
+    Outputs that are not well-formed are written to ``<target>/quarantine``, with
+    their id, and leave all others as they are.
+    """
+    cat = load_catalog(spark, source)
+    items, damaged = N.notice_items(cat.trigger_event, cat.event_output)
+    damaged.write.mode("append").parquet(f"{target or _new_target(spark, 'notice-items')}/quarantine")
+    return items
+
+
+def duplicate_records(spark: SparkSession, source: str) -> DataFrame:
+    """Catalogue records that describe the same edition, with the lowest id of each group."""
+    return duplicates.duplicate_records(load_catalog(spark, source))

@@ -14,7 +14,9 @@ are by local day.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +48,8 @@ class JdbcSource:
     """Where and how to read: connection URL, JDBC properties and read parallelism.
 
     ``time_zone`` is the libraries' zone, used to turn zoned timestamps into
-    local time.  ``partitions`` is the number of parallel queries per large
+    local time.  ``loans_since``, a local time, leaves earlier loans in the
+    database; the most-borrowed lists need only their window.  ``partitions`` is the number of parallel queries per large
     table; ``fetch_size`` the rows fetched per round trip.
     """
 
@@ -56,6 +59,7 @@ class JdbcSource:
     partitions: int = 64
     fetch_size: int = 10_000
     tables: tuple[tuple[str, str], ...] = tuple(DATABASE_TABLES.items())
+    loans_since: str | None = None
 
     def table(self, name: str) -> str:
         return dict(self.tables)[name]
@@ -91,6 +95,19 @@ def conform(df: DataFrame, name: str, time_zone: str) -> DataFrame:
     return df.select(*cols)
 
 
+def since(df: DataFrame, column: str, local: str, time_zone: str) -> DataFrame:
+    """Rows whose ``column`` is at or after a local time.
+
+    The stored column itself is compared, with the equivalent instant if it is
+    zoned, so the database applies the filter.  Of a local time that happens
+    twice, when clocks go back, the first counts.
+    """
+    time = dt.datetime.fromisoformat(local)
+    if isinstance(df.schema[column].dataType, T.TimestampType):
+        return df.where(F.col(column) >= F.lit(time.replace(tzinfo=ZoneInfo(time_zone)).astimezone(dt.timezone.utc)))
+    return df.where(F.col(column) >= F.lit(local).cast("timestamp_ntz"))
+
+
 def read_jdbc_table(spark: SparkSession, source: JdbcSource, name: str) -> DataFrame:
     """One catalogue table from the database, read in parallel when large."""
     def reader():
@@ -105,6 +122,8 @@ def read_jdbc_table(spark: SparkSession, source: JdbcSource, name: str) -> DataF
                   .load().first())
         options = partition_options(bounds["lo"], bounds["hi"], source.partitions)
     df = reader().option("dbtable", table).options(**options).load()
+    if name == "circulation" and source.loans_since:
+        df = since(df, "xact_start", source.loans_since, source.time_zone)
     return conform(df, name, source.time_zone)
 
 

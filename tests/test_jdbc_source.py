@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from shelfrank.sources.catalog import SCHEMAS, SchemaMismatch
-from shelfrank.sources.jdbc import JdbcCatalog, JdbcSource, conform, partition_options
+from shelfrank.sources.jdbc import JdbcCatalog, JdbcSource, conform, partition_options, since
 
 
 def test_partition_options_cover_the_whole_id_range():
@@ -42,6 +42,21 @@ def test_conform_casts_types_and_renders_instants_in_local_time(spark):
     assert row.checkin_scan_time is None
 
 
+@pytest.mark.parametrize("local,instant", [("2016-07-01 00:00:00", "2016-07-01T05:00:00+00:00"),
+                                           ("2016-01-01 00:00:00", "2016-01-01T06:00:00+00:00"),
+                                           ("2016-11-06 01:30:00", "2016-11-06T06:30:00+00:00")])
+def test_loan_window_compares_the_stored_instant(spark, capsys, local, instant):
+    at = dt.datetime.fromisoformat(instant)
+    rows = [(n, at + dt.timedelta(seconds=n)) for n in (-1, 0, 1)]
+    kept = since(spark.createDataFrame(rows, "id long, xact_start timestamp"), "xact_start", local, "America/Chicago")
+    assert sorted(r.id for r in kept.collect()) == [0, 1]
+    kept.explain("extended")
+    optimized = capsys.readouterr().out.split("Optimized Logical Plan")[1]
+    assert "convert_timezone" not in optimized and "cast(xact_start" not in optimized
+    plain = spark.createDataFrame([(1, dt.datetime.fromisoformat(local))], "id long, xact_start timestamp_ntz")
+    assert since(plain, "xact_start", local, "America/Chicago").count() == 1
+
+
 def test_conform_names_missing_columns(spark):
     df = spark.createDataFrame([(1,)], "id long")
     with pytest.raises(SchemaMismatch, match="parent_ou"):
