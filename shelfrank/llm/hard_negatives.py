@@ -28,6 +28,8 @@ BLOCK_BYTES, MEMBERS = 4 << 20, 1024
 SAMPLE, PER_AXIS, AXES = 10_000, 256, 256
 #: Anchor clusters held by one task.
 CLUSTERS = 64
+#: Candidates that one task meets at least, and tasks they are split over at most: each task returns the best for its anchors.
+CANDIDATES, TASKS = 8192, 2000
 _PACKED = "width int, ids binary, labels binary, vectors binary, floors binary, caps binary"
 
 
@@ -237,7 +239,7 @@ def hard_negatives(rows: DataFrame, anchors: Column, key: str = "vec_id", label:
                         F.when(usable, scaled).alias("vector"), F.coalesce(anchors, F.lit(False)).alias("chosen"))
     once = known.dropna().groupBy("id").agg(F.min(F.struct("label", "vector", "chosen")).alias("row")).select("id", "row.*")
     once = saved(once.where(F.size("vector") > 0))
-    blocks = saved(_candidate_blocks(once))
+    blocks = saved(_candidate_blocks(once.coalesce(min(TASKS, 1 + once.count() // CANDIDATES))))
     asking = once.where("chosen").drop("chosen")
     count = asking.count()
     empty = rows.sparkSession.createDataFrame([], "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long")
