@@ -27,7 +27,7 @@ from ..functions import predicates as P
 from ..plans.specs import ListSpec
 from ..sources.catalog import Catalog
 from .joins import join_copies
-from .scope import fits_broadcast, maybe_broadcast
+from .scope import fits_broadcast, maybe_broadcast, scope_closure
 
 # Days before the extract in which most roots' latest check-ins lie.
 RECENT_DAYS = 32
@@ -54,6 +54,12 @@ class Scope:
                             F.count(F.when(F.col("root") == F.col("org_id"), 1)).alias("roots")).first()
         return cls(closure, sizes["rows"], max(sizes["roots"], 1))
 
+    @classmethod
+    def for_roots(cls, cat: Catalog, roots: DataFrame) -> "Scope":
+        """The scope of the roots in ``roots.root``."""
+        closure, rows, count = scope_closure(cat, roots)
+        return cls(closure, rows, max(count, 1))
+
     def units(self, unit_col: str) -> DataFrame:
         """The closure with ``org_id`` renamed to ``unit_col``, broadcast if small."""
         return maybe_broadcast(self.closure.select("root", F.col("org_id").alias(unit_col)),

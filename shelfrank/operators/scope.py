@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,13 +47,19 @@ def org_descendants(org_unit: DataFrame) -> DataFrame:
     not exist still heads its own subtree.  Links that form a cycle end where
     they add no new pair.  Trees of up to ``SMALL_TREE`` units are walked at once.
     """
-    units = org_unit.select(F.col("id").cast("int").alias("id"),
-                            F.col("parent_ou").cast("int").alias("parent_ou"))
-    few = units.limit(SMALL_TREE + 1).collect()
+    pairs = small_tree(org_unit)
+    return expand(_links(org_unit)) if pairs is None else org_unit.sparkSession.createDataFrame(pairs)
+
+
+def _links(org_unit: DataFrame) -> DataFrame:
+    return org_unit.select(F.col("id").cast("int").alias("id"), F.col("parent_ou").cast("int").alias("parent_ou"))
+
+
+def small_tree(org_unit: DataFrame) -> pa.Table | None:
+    """The pairs of a tree of at most ``SMALL_TREE`` units, None for a larger one."""
+    few = _links(org_unit).limit(SMALL_TREE + 1).collect()
     pairs = walk(few) if len(few) <= SMALL_TREE else None
-    if pairs is None:
-        return expand(units)
-    return units.sparkSession.createDataFrame(pa.table(dict(zip(("root", "org_id", "depth"), pairs, strict=True))))
+    return None if pairs is None else pa.table(dict(zip(("root", "org_id", "depth"), pairs, strict=True)))
 
 
 def walk(units: list) -> list[pa.Array] | None:
@@ -135,17 +142,24 @@ def bucket_scope_units(managed: DataFrame, closure: DataFrame) -> DataFrame:
 def unit_closure(cat: Catalog) -> DataFrame:
     """``(root, org_id, depth)`` with every unit as a root, expanded once for each catalog object."""
     if cat.closure is None:
-        cat.closure = org_descendants(cat.org_unit)
+        cat.pairs = small_tree(cat.org_unit)
+        cat.closure = expand(_links(cat.org_unit)) if cat.pairs is None else cat.spark.createDataFrame(cat.pairs)
     return cat.closure
 
 
-def scope_closure(cat: Catalog, roots: DataFrame) -> DataFrame:
-    """Stored closure ``(root, org_id)`` for the distinct roots in ``roots.root``.
+def scope_closure(cat: Catalog, roots: DataFrame) -> tuple[DataFrame, int, int]:
+    """The closure ``(root, org_id)`` for the distinct roots in ``roots.root``, with its numbers of rows and roots.
 
     A root's rows do not depend on which other units are roots, so they are
-    taken from :func:`unit_closure`.
+    taken from :func:`unit_closure`.  Those of a small tree need no further job.
     """
+    closure = unit_closure(cat)
     wanted = roots.where(F.col("root").isNotNull()).select("root").distinct()
+    if cat.pairs is not None:
+        # Roots are units of the tree or parents it lacks: no more than it has rows.
+        ids = pa.array([r.root for r in wanted.collect()], pa.int32())
+        pairs = cat.pairs.filter(pc.is_in(cat.pairs["root"], ids)).select(["root", "org_id"])
+        return cat.spark.createDataFrame(pairs), pairs.num_rows, len(pairs["root"].unique())
     shared_dir(cat.spark)
-    return (unit_closure(cat).join(wanted, "root", "left_semi")
-            .select("root", "org_id").checkpoint())
+    pairs = closure.join(wanted, "root", "left_semi").select("root", "org_id").checkpoint()
+    return pairs, *pairs.agg(F.count(F.lit(1)), F.count_distinct("root")).first()

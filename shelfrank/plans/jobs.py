@@ -214,7 +214,7 @@ def bucket_scope_units(spark: SparkSession, source: str) -> DataFrame:
     """For each scoped managed bucket, the units inside its scope."""
     cat = load_catalog(spark, source)
     managed = scope_ops.managed_buckets(cat.bucket, cat.usr, cat.org_unit)
-    closure = scope_ops.scope_closure(cat, managed.where(F.col("level") != "all"))
+    closure, *_ = scope_ops.scope_closure(cat, managed.where(F.col("level") != "all"))
     return scope_ops.bucket_scope_units(managed, closure)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import lists as L
-from ..operators.scope import managed_buckets, maybe_broadcast, scope_closure
+from ..operators.scope import managed_buckets, maybe_broadcast
 from ..sources.catalog import Catalog
 from . import specs as S
 
@@ -33,7 +33,7 @@ def output_columns(spec: S.ListSpec) -> list[str]:
 
 def scope_for(cat: Catalog, roots: DataFrame) -> L.Scope:
     """Closure of the non-NULL roots in ``roots.root``, with its size checked."""
-    return L.Scope.of(scope_closure(cat, roots))
+    return L.Scope.for_roots(cat, roots)
 
 
 def lists_for_roots(cat: Catalog, spec: S.ListSpec, as_of: str,

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import lists as L
-from ..operators.scope import managed_buckets, maybe_broadcast, scope_closure
+from ..operators.scope import managed_buckets, maybe_broadcast
 from ..sources.catalog import Catalog
 from . import specs as S
 from .store import MemberStore
@@ -40,7 +40,7 @@ FRESH_COLUMNS = ["bucket", "description", "record", "position", "last_added", "c
 
 def shared_scope(cat: Catalog, managed: DataFrame) -> L.Scope:
     """One closure for the roots of every scoped managed bucket."""
-    return L.Scope.of(scope_closure(cat, managed.where(F.col("level") != "all")))
+    return L.Scope.for_roots(cat, managed.where(F.col("level") != "all"))
 
 
 def restrict(scope: L.Scope, roots: DataFrame) -> L.Scope:

@@ -4,13 +4,14 @@ Each table is read from ``<source>/<name>.parquet`` (a file or a folder of
 part files).  The stored schema is checked against the expected one before
 anything is computed: a missing column or a column of another type stops the
 job, because a silently mistyped column would change list membership.
-Extra columns are allowed and ignored.  A session checks each path once.
+Extra columns are allowed and ignored.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -95,6 +96,8 @@ class Catalog:
     tables: dict[str, DataFrame] = field(default_factory=dict)
     # The expanded organisation tree, once something has asked for it.
     closure: DataFrame | None = None
+    # The same as columns, if the tree is small.
+    pairs: pa.Table | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -109,7 +112,8 @@ class Catalog:
         """A catalog that uses ``df`` in place of the stored table ``name``."""
         tables = dict(self.tables)
         tables[name] = df
-        return replace(self, tables=tables, closure=None if name == "org_unit" else self.closure)
+        return replace(self, tables=tables, closure=None if name == "org_unit" else self.closure,
+                       pairs=None if name == "org_unit" else self.pairs)
 
 
 def load_catalog(spark: SparkSession, source: str) -> Catalog:
