@@ -338,14 +338,6 @@ def returned_copies(cat: Catalog, wanted: DataFrame | None = None,
                     (F.col("copy_ok") & P.is_true("location_ok")).alias("usable")))
 
 
-def returned_facts(cat: Catalog, loans: DataFrame, scope: Scope | None) -> DataFrame:
-    """Checked-in loans with a real record, for every root: the full join.
-
-    ``loans`` may be the loan table or a stream of its rows.
-    """
-    return join_copies(checked_in(loans, scope), returned_copies(cat), how="inner")
-
-
 def latest_days(loans: DataFrame, wanted: int, roots: int,
                 as_of: str | None = None) -> tuple[DataFrame, set[int | None]]:
     """The check-ins of each root's last days that hold ``wanted`` rows, and the roots with earlier ones.

@@ -36,6 +36,7 @@ from ..plans import refresh as R
 from ..plans import specs as S
 from ..sources.catalog import Catalog
 from . import lists as SL
+from .copies import StoredCopies
 from .nights import BorrowedByNight
 
 # The list types that depend on loans only.
@@ -69,6 +70,7 @@ class Republisher:
         scoped = self.managed.where((F.col("level") != "all") & F.col("root").isNotNull())
         self.scope = R.restrict(R.shared_scope(self.cat, self.managed), scoped) \
             if any(s.scoped for s in specs) else None
+        self.copies = StoredCopies(L.returned_copies(cat), f"{self.work}/state/returned_copies")
         kinds = F.create_map(*[x for s in specs for x in (F.lit(s.description), F.lit(s.key))])
         wanted = self.managed.where((F.col("level") == "all") | F.col("root").isNotNull())
         self.nights = BorrowedByNight(
@@ -81,15 +83,13 @@ class Republisher:
         specs = [s for s in self.specs if s.family == family]
         return [s for s in specs if not s.scoped], [s for s in specs if s.scoped]
 
-    def checkins(self, loans: DataFrame) -> DataFrame:
-        """Streaming check-ins tagged with the kind and root of every returned type."""
+    def checkins(self, batch: DataFrame) -> DataFrame:
+        """Check-ins tagged with the kind and root of every returned type."""
         consortium, scoped = self._split("returned")
-        parts = [L.returned_facts(self.cat, loans, None).withColumn("kind", F.lit(s.key))
-                 for s in consortium]
+        parts = [L.checked_in(batch, None).withColumn("kind", F.lit(s.key)) for s in consortium]
         if self.scope is not None:
-            parts += [L.returned_facts(self.cat, loans, self.scope).withColumn("kind", F.lit(s.key))
-                      for s in scoped]
-        return reduce(DataFrame.unionByName, parts)
+            parts += [L.checked_in(batch, self.scope).withColumn("kind", F.lit(s.key)) for s in scoped]
+        return self.copies.join(reduce(DataFrame.unionByName, parts))
 
     def _lists_path(self, family: str) -> str:
         return f"{self.work}/lists/{family}"
@@ -100,7 +100,7 @@ class Republisher:
 
     def _on_checkins(self, batch: DataFrame, batch_id: int) -> None:
         consortium, scoped = self._split("returned")
-        pool = SL.merge_pool(self.spark, batch, f"{self.work}/state/returned_pool", batch_id,
+        pool = SL.merge_pool(self.spark, self.checkins(batch), f"{self.work}/state/returned_pool", batch_id,
                              L.returned_order(), max(s.pool_size for s in consortium + scoped),
                              ["kind", "root", "id"], by=("kind", "root"))
         parts = []
@@ -128,7 +128,7 @@ class Republisher:
                     .foreachBatch(self._on_loans)
                     .option("checkpointLocation", f"{self.work}/checkpoint/borrowed")
                     .trigger(**trigger).start())
-        returned = (self.checkins(loans).writeStream.outputMode("append")
+        returned = (loans.where(F.col("checkin_scan_time").isNotNull()).writeStream.outputMode("append")
                     .foreachBatch(self._on_checkins)
                     .option("checkpointLocation", f"{self.work}/checkpoint/returned")
                     .trigger(**trigger).start())
