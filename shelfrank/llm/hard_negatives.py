@@ -242,9 +242,9 @@ def hard_negatives(rows: DataFrame, anchors: Column, key: str = "vec_id", label:
     blocks = saved(_candidate_blocks(once.coalesce(min(TASKS, 1 + once.count() // CANDIDATES))))
     asking = once.where("chosen").drop("chosen")
     count = asking.count()
-    empty = rows.sparkSession.createDataFrame([], "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long")
     if not count:
-        return empty
+        return rows.sparkSession.createDataFrame([], (
+            "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"))
     asking = saved(_with_axis(asking, count))
     open_ended = asking.withColumns({"floors": F.array(F.lit(float("-inf"))), "caps": F.array(F.lit(float("inf")))})
     closest = saved(_search(saved(_clusters(open_ended, count)), blocks, positives, same_label=True))
